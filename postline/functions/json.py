@@ -7,11 +7,12 @@ ignore whatever follows, so ``{"a":1} junk`` would pass. ``parse_strict``
 closes that gap without a second parse for almost every row:
 
 * The message is parsed inside three nested arrays, ``[[[value]]]``. Text after
-  the first value must then either break the parse or add a second element to
-  one of the arrays, and both are detected.
-* The one escape is text that starts by closing all three arrays (``]]]``).
-  Only messages that contain such a run are parsed a second time, inside an
-  object, where a closing bracket is an error.
+  the first value must then break the parse, add a second element to one of
+  the arrays (detected), or start with ``]`` and close arrays early.
+* Closing early goes unnoticed only when the message ends in ``]`` (before
+  white space) or holds a run ``]]]``. Only such messages, which a post object
+  almost never is, are parsed a second time inside an object, where a
+  closing bracket after the value is an error.
 
 Expressions here are plain Column builders. Because Catalyst copies a
 projected expression into every filter that is pushed below the projection,
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 _OPEN = "[[["
 _CLOSE = "]]]"
-_CLOSING_RUN = r"\]\s*\]\s*\]"
+_CLOSES_EARLY = r"\]\s*\z|\]\s*\]\s*\]"
 _INNER = "$[0][0][0]"
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -60,7 +61,7 @@ def parse_strict(value: Column) -> Column:
         & ~_exists(wrapped, "$[0][1]")
         & ~_exists(wrapped, "$[1]")
     )
-    closes_early = value.rlike(_CLOSING_RUN)
+    closes_early = value.rlike(_CLOSES_EARLY)
     object_ok = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
     return F.when(single & (~closes_early | object_ok), F.variant_get(wrapped, _INNER, "variant"))
 
@@ -80,7 +81,7 @@ def with_strict_json(df: DataFrame, value: str, out: str) -> DataFrame:
         & ~_exists(w, "$[1]")
     )
     object_ok = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    strict = F.when(single & (~text.rlike(_CLOSING_RUN) | object_ok), F.variant_get(w, _INNER, "variant"))
+    strict = F.when(single & (~text.rlike(_CLOSES_EARLY) | object_ok), F.variant_get(w, _INNER, "variant"))
     return evaluate_once(df, out, strict).drop("_wrapped")
 
 

@@ -76,6 +76,15 @@ def feed_messages_of(spark: SparkSession, folder: str) -> DataFrame:
     return drop_keepalives(feed_messages(table(spark, folder, "feed_files")))
 
 
+# Reference SQL: the numbering of non-empty feed messages in arrival order.
+FEED_KEYS_SQL = r"""
+SELECT file_name, line_no,
+       CAST(row_number() OVER (ORDER BY landed_at, file_name, line_no) AS VARCHAR) AS key
+FROM feed_files
+WHERE length(regexp_replace(value, '\r$', '')) > 0
+"""
+
+
 def sequence_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty feed messages numbered from 1 in (landed_at, file_name, line_no) order."""
     numbered = number_keys(feed_messages_of(spark, folder), FEED_ORDER)

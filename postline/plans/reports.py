@@ -99,9 +99,51 @@ def quarantine_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+RECORD_COLUMNS = (*RECORD_KEY, "key", "value", "broker_ts", "timestamp_type")
+
+# Reference SQL over the input tables, for checking the jobs above it.
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, key, value, broker_ts, timestamp_type
+FROM topic_records
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM topic_records
+"""
+
+NONEMPTY_VALUES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM topic_records
+WHERE value IS NOT NULL AND length(value) > 0
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, kafka_partition,
+       min(kafka_offset) AS min_offset,
+       max(kafka_offset) AS max_offset,
+       count(DISTINCT kafka_offset) AS records,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing,
+       count(*) - count(DISTINCT kafka_offset) AS repeated_rows
+FROM topic_records
+GROUP BY topic, kafka_partition
+"""
+
+PRODUCER_STARTS_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, broker_ts FROM topic_records WHERE key = '1'
+"""
+
+LATE_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS lines FROM feed_files GROUP BY file_name
+)
+SELECT f.file_name, f.landed_at, f.lines, count(*) AS overtaken_by
+FROM files f JOIN files g ON g.file_name > f.file_name AND g.landed_at < f.landed_at
+GROUP BY f.file_name, f.landed_at, f.lines
+"""
+
+
 def dedupe_redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record identity with all its columns."""
-    return M.dedupe_records(topic_records(spark, folder))
+    return M.dedupe_records(topic_records(spark, folder).select(*RECORD_COLUMNS))
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
