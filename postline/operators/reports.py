@@ -330,3 +330,28 @@ def late_files(lines: DataFrame) -> DataFrame:
     )
     out = pairs.groupBy("file_name", "landed_at", "lines").agg(F.count(F.lit(1)).alias("overtaken_by"))
     return out
+
+
+def hashtag_trends(posts: DataFrame) -> DataFrame:
+    """Posts per (UTC day of arrival, lower-cased hashtag); a post counts once per tag."""
+    tagged = posts.select(utc_day(F.col("broker_ts")).alias("day"), F.explode(hashtags(F.col("text"))).alias("tag"))
+    return tagged.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def name_changes(posts: DataFrame) -> DataFrame:
+    """Authors seen under more than one name, one row per (author, name) with its time span.
+
+    Rows are first reduced to one per (author, name), so the window that
+    counts an author's names sees a handful of rows even for a prolific bot.
+    """
+    per_name = (
+        posts.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "name")
+        .agg(
+            F.min("broker_ts").alias("first_seen"),
+            F.max("broker_ts").alias("last_seen"),
+            F.count(F.lit(1)).alias("posts"),
+        )
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    return per_name.withColumn("_names", names).where(F.col("_names") > 1).drop("_names")

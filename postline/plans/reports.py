@@ -255,3 +255,15 @@ def late_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines as messages: the landed lines without one trailing carriage return."""
     return feed_messages(table(spark, folder, "feed_files"))
+
+
+def hashtag_trends_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtag mentions per day of arrival over distinct valid posts."""
+    posts = M.valid_posts(topic_records(spark, folder), keep=[*RECORD_KEY, "broker_ts"])
+    return R.hashtag_trends(posts)
+
+
+def author_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors posting under more than one (emoji-free) name, with when each name was seen."""
+    posts = M.valid_posts(topic_records(spark, folder), keep=[*RECORD_KEY, "broker_ts"], extra=R.AUTHOR_ID)
+    return R.name_changes(posts)

@@ -154,3 +154,23 @@ def test_threshold_boundaries(spark):
     assert [r["retweet_count"] for r in R.above(df, "retweet_count", 50, None).collect()] == [51]
     assert R.above(df.limit(0), "retweet_count", 50).count() == 0
     assert R.preview(df, 10).count() == 4
+
+
+def test_hashtag_trends_and_name_changes_match_plain_python(spark, small_posts):
+    _, posts = small_posts
+    rows = [r.asDict() for r in posts.collect()]
+    trends = collections.Counter()
+    for r in rows:
+        day = dt.datetime.fromtimestamp(r["broker_ts"].timestamp(), dt.timezone.utc).date()
+        for tag in set(t.lower() for t in oracles.regex.findall(r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)", r["text"])):
+            trends[(day, tag)] += 1
+    got = {(r["day"], r["tag"]): r["posts"] for r in R.hashtag_trends(posts).collect()}
+    assert got == dict(trends)
+
+    names = collections.defaultdict(collections.Counter)
+    for r in rows:
+        if r["user_id"] is not None:
+            names[r["user_id"]][r["name"]] += 1
+    want = {(u, n, c) for u, ns in names.items() if len(ns) > 1 for n, c in ns.items()}
+    got = {(r["user_id"], r["name"], r["posts"]) for r in R.name_changes(posts).collect()}
+    assert got == want
