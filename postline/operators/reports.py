@@ -312,24 +312,96 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def late_files(lines: DataFrame) -> DataFrame:
-    """Landed files overtaken by at least one file with a greater name that landed earlier.
-
-    Files are ordered by name; for each file a running minimum of
-    ``landed_at`` over all greater names (a window over the one-row-per-file
-    table, sorted once) tells whether, and a second count tells by how many,
-    it was overtaken. The count uses a range join on the sorted file table.
+def _count_earlier_greater(order: "pd.Series", value: "pd.Series", size: int) -> list[int]:
+    """For each row, how many rows earlier in ``order`` have a greater ``value`` (0..size-1)."""
+    import numpy as np
+
+    tree = np.zeros(size + 1, dtype=np.int64)
+    seen = 0
+    out = np.zeros(len(order), dtype=np.int64)
+    for i in np.argsort(order.to_numpy(), kind="stable"):
+        v = int(value.iat[i]) + 1
+        le, j = 0, v
+        while j > 0:
+            le += tree[j]
+            j -= j & -j
+        out[i] = seen - le
+        j = v
+        while j <= size:
+            tree[j] += 1
+            j += j & -j
+        seen += 1
+    return out.tolist()
+
+
+def late_files(lines: DataFrame, group_rows: int = 100_000) -> DataFrame:
+    """Landed files overtaken by files with greater names that landed earlier, with how many.
+
+    Counting, for every file, the files with a greater name and an earlier
+    landing is a two-dimensional dominance count, done without comparing all
+    pairs. Files are numbered by name (``p``) and by landing time, ties by
+    name (``q``), and cut into name strips ``s`` and landing blocks ``L`` of
+    at most ``group_rows`` files each. For a file f the overtaking files are:
+
+    * those in higher strips and earlier blocks, from a strip-by-block count
+      table (one cell per strip and block, so its size is bounded by the
+      group size chosen);
+    * those in higher strips and f's own block, counted inside the block;
+    * those in f's own strip with a greater name, counted inside the strip.
+
+    The two in-group counts sweep a group of bounded size with a Fenwick tree
+    in an Arrow-batched task.
     """
-    files = lines.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines")
+    import numpy as np
+
+    from postline.operators.numbering import number_rows
+
+    spark = lines.sparkSession
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+    g = int(group_rows)
+    ranked = number_rows(files, ["file_name"], start=0, out="p")
+    ranked = number_rows(ranked, ["landed_at", "file_name"], start=0, out="q")
+    ranked = ranked.withColumns(
+        {"s": (F.col("p") / F.lit(g)).cast("long"), "L": (F.col("q") / F.lit(g)).cast("long")}
     )
-    later = files.select(F.col("file_name").alias("_later_name"), F.col("landed_at").alias("_later_landed"))
-    pairs = files.join(
-        later,
-        (later["_later_name"] > files["file_name"]) & (later["_later_landed"] < files["landed_at"]),
+    cells = ranked.groupBy("s", "L").count().collect()
+    strips = 1 + max((r["s"] for r in cells), default=0)
+    blocks = 1 + max((r["L"] for r in cells), default=0)
+    grid = np.zeros((strips, blocks), dtype=np.int64)
+    for r in cells:
+        grid[r["s"], r["L"]] = r["count"]
+    # above[s, L]: files in strips > s and blocks < L.
+    higher = np.cumsum(grid[::-1], axis=0)[::-1]
+    higher = np.vstack([higher[1:], np.zeros((1, blocks), dtype=np.int64)])
+    earlier = np.cumsum(higher, axis=1)
+    earlier = np.hstack([np.zeros((strips, 1), dtype=np.int64), earlier[:, :-1]])
+    table = [(int(s_), int(l_), int(earlier[s_, l_])) for s_ in range(strips) for l_ in range(blocks)]
+    across = spark.createDataFrame(table, "s BIGINT, L BIGINT, across BIGINT")
+
+    def in_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        cnt = _count_earlier_greater(pdf["q"], pdf["s"], strips)
+        return pd.DataFrame({"file_name": pdf["file_name"], "in_block": cnt})
+
+    def in_strip(pdf: pd.DataFrame) -> pd.DataFrame:
+        local = pdf["p"] - pdf["p"].min()
+        cnt = _count_earlier_greater(pdf["q"], local, int(local.max()) + 1)
+        return pd.DataFrame({"file_name": pdf["file_name"], "in_strip": cnt})
+
+    keyed = ranked.select("file_name", "landed_at", "lines", "p", "q", "s", "L")
+    by_block = keyed.groupBy("L").applyInPandas(in_block, "file_name string, in_block long")
+    by_strip = keyed.groupBy("s").applyInPandas(in_strip, "file_name string, in_strip long")
+    total = (
+        keyed.join(F.broadcast(across), ["s", "L"])
+        .join(by_block, "file_name")
+        .join(by_strip, "file_name")
+        .select(
+            "file_name",
+            "landed_at",
+            "lines",
+            (F.col("across") + F.col("in_block") + F.col("in_strip")).alias("overtaken_by"),
+        )
     )
-    out = pairs.groupBy("file_name", "landed_at", "lines").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    return out
+    return total.where(F.col("overtaken_by") > 0)
 
 
 def hashtag_trends(posts: DataFrame) -> DataFrame:

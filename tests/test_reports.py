@@ -38,7 +38,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("job,sql", SQL_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_equals_reference_sql(spark, request, which, job, sql):
+def test_job_equals_its_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     got = collections.Counter(tuple(_norm(v) for v in r) for r in job(spark, folder).collect())
     want = collections.Counter(tuple(_norm(v) for v in r) for r in _duck(folder, sql))
@@ -174,3 +174,27 @@ def test_hashtag_trends_and_name_changes_match_plain_python(spark, small_posts):
     want = {(u, n, c) for u, ns in names.items() if len(ns) > 1 for n, c in ns.items()}
     got = {(r["user_id"], r["name"], r["posts"]) for r in R.name_changes(posts).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("group_rows", [3, 17, 10_000])
+def test_late_files_equal_pairwise_count(spark, group_rows):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(120):
+        landed = base + dt.timedelta(minutes=i + rnd.choice([0, 0, -rnd.randint(0, 40), rnd.randint(0, 60)]))
+        for line in range(rnd.randint(1, 3)):
+            rows.append((f"feed-{i:04d}", line + 1, landed, "x"))
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, landed_at timestamp, value string")
+    files = {}
+    for name, _, landed, _ in rows:
+        files.setdefault(name, [landed, 0])[1] += 1
+    want = {}
+    for f, (tf, lines) in files.items():
+        c = sum(1 for g, (tg, _) in files.items() if g > f and tg < tf)
+        if c:
+            want[f] = (lines, c)
+    got = {r["file_name"]: (r["lines"], r["overtaken_by"]) for r in R.late_files(df, group_rows).collect()}
+    assert got == want
