@@ -312,28 +312,6 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_earlier_greater(order: "pd.Series", value: "pd.Series", size: int) -> list[int]:
-    """For each row, how many rows earlier in ``order`` have a greater ``value`` (0..size-1)."""
-    import numpy as np
-
-    tree = np.zeros(size + 1, dtype=np.int64)
-    seen = 0
-    out = np.zeros(len(order), dtype=np.int64)
-    for i in np.argsort(order.to_numpy(), kind="stable"):
-        v = int(value.iat[i]) + 1
-        le, j = 0, v
-        while j > 0:
-            le += tree[j]
-            j -= j & -j
-        out[i] = seen - le
-        j = v
-        while j <= size:
-            tree[j] += 1
-            j += j & -j
-        seen += 1
-    return out.tolist()
-
-
 def late_files(lines: DataFrame, group_rows: int = 100_000) -> DataFrame:
     """Landed files overtaken by files with greater names that landed earlier, with how many.
 
@@ -378,13 +356,32 @@ def late_files(lines: DataFrame, group_rows: int = 100_000) -> DataFrame:
     table = [(int(s_), int(l_), int(earlier[s_, l_])) for s_ in range(strips) for l_ in range(blocks)]
     across = spark.createDataFrame(table, "s BIGINT, L BIGINT, across BIGINT")
 
+    def count_earlier_greater(order, value, size):
+        """For each row, how many rows earlier in ``order`` have a greater ``value`` (0..size-1)."""
+        tree = np.zeros(size + 1, dtype=np.int64)
+        seen = 0
+        out = np.zeros(len(order), dtype=np.int64)
+        for i in np.argsort(order.to_numpy(), kind="stable"):
+            v = int(value.iat[i]) + 1
+            le, j = 0, v
+            while j > 0:
+                le += tree[j]
+                j -= j & -j
+            out[i] = seen - le
+            j = v
+            while j <= size:
+                tree[j] += 1
+                j += j & -j
+            seen += 1
+        return out.tolist()
+
     def in_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        cnt = _count_earlier_greater(pdf["q"], pdf["s"], strips)
+        cnt = count_earlier_greater(pdf["q"], pdf["s"], strips)
         return pd.DataFrame({"file_name": pdf["file_name"], "in_block": cnt})
 
     def in_strip(pdf: pd.DataFrame) -> pd.DataFrame:
         local = pdf["p"] - pdf["p"].min()
-        cnt = _count_earlier_greater(pdf["q"], local, int(local.max()) + 1)
+        cnt = count_earlier_greater(pdf["q"], local, int(local.max()) + 1)
         return pd.DataFrame({"file_name": pdf["file_name"], "in_strip": cnt})
 
     keyed = ranked.select("file_name", "landed_at", "lines", "p", "q", "s", "L")
