@@ -146,15 +146,3 @@ def posts_sql_entry(spark: SparkSession, folder: str) -> DataFrame:
         f"FROM {name} WHERE followers_count > :threshold GROUP BY name"
     )
     return catalog.query_table(spark, sql, {"threshold": 100}, tables=(name,))
-
-
-def compact_store(spark: SparkSession, folder: str, target_file_bytes: int = 1 << 20) -> DataFrame:
-    """Rewrite a store of many small files into files near the target size; same rows."""
-    path = store.new_work_dir(spark, "store")
-    posts = clean_posts(topic_records(spark, folder))
-    store.append_json_lines(posts.repartition(64), path)
-    name = unique_table_name()
-    catalog.recreate_table(spark, path, name)
-    compacted = store.compact_store(spark, path, target_file_bytes)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{compacted}'")
-    return catalog.read_table(spark, name)

@@ -58,6 +58,11 @@ def recreate_table(spark: SparkSession, path: str, name: str = DEFAULT_TABLE, re
     return read_table(spark, name)
 
 
+def set_location(spark: SparkSession, name: str, path: str) -> None:
+    """Point the table at another store directory in one catalog update."""
+    spark.sql(f"ALTER TABLE {_quote_ident(name)} SET LOCATION {_quote_str(path)}")
+
+
 def read_table(spark: SparkSession, name: str = DEFAULT_TABLE) -> DataFrame:
     """A full read of the table after refreshing its file listing."""
     spark.catalog.refreshTable(name)
