@@ -147,23 +147,28 @@ def dedupe_redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset range, distinct offsets, missing offsets and repeated rows, to spot lost or redelivered records."""
     return R.offset_gaps(topic_records(spark, folder))
 
 
 def producer_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records keyed exactly "1": where the producer's counter restarted, bounding windows of possibly lost messages."""
     return R.producer_restarts(topic_records(spark, folder))
 
 
 def created_at_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid post's created_at text as a UTC timestamp, NULL when it is not a date."""
     return R.created_at_ts(M.valid_posts(topic_records(spark, folder), clean=False))
 
 
 def late_post_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of arrival: valid posts, those that reached the broker over an hour after creation, unreadable times, late share."""
     posts = M.valid_posts(topic_records(spark, folder), keep=[*RECORD_KEY, "broker_ts"], clean=False)
     return R.late_post_share(posts)
 
 
 def most_retweeted_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k distinct valid posts with most retweets, emoji-free, ties by partition then offset."""
     posts = M.parsed_posts(topic_records(spark, folder))
     top = R.most_retweeted(posts, k)
     return M.strip_emoji(top).select(*RECORD_KEY, "rank", "text", "name", "retweet_count")
@@ -182,16 +187,19 @@ def author_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors (user.id) per UTC day of arrival, within about 2% relative error."""
     posts = M.parsed_posts(topic_records(spark, folder), keep=["broker_ts"], extra=R.AUTHOR_ID)
     return R.distinct_authors_per_day(posts)
 
 
 def approx_heavy_hitter_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors writing at least 1% of the distinct valid posts (bots and the like), with their share."""
     posts = M.valid_posts(topic_records(spark, folder), keep=list(RECORD_KEY), clean=False, extra=R.AUTHOR_ID)
     return R.heavy_hitter_authors(posts.select(*RECORD_KEY, "user_id"))
 
 
 def term_mentions_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per active tracked term and UTC day whose message text matches the term."""
     terms = _terms(spark, folder)
     values = topic_records(spark, folder).select(*RECORD_KEY, "broker_ts", "value")
     matches = T.matched_term_ids(values, terms).drop("value")
@@ -199,6 +207,7 @@ def term_mentions_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_filter_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: valid posts, those whose own text matches an active term, and the ratio, to check the feed's filter."""
     terms = [t for _, t in _terms(spark, folder)]
     records = topic_records(spark, folder).select(*RECORD_KEY, "broker_ts", "value")
     flagged = T.with_tracked_flag(records, terms)
@@ -210,38 +219,47 @@ def feed_filter_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def followers_above(spark: SparkSession, folder: str, threshold: int = 100, limit: int = 5) -> DataFrame:
+    """Up to ``limit`` posts of the posts table whose author has more than ``threshold`` followers."""
     return R.above(posts_table(spark, folder), "followers_count", threshold, limit)
 
 
 def retweets_above(spark: SparkSession, folder: str, threshold: int = 50, limit: int = 5) -> DataFrame:
+    """Up to ``limit`` posts of the posts table with more than ``threshold`` retweets."""
     return R.above(posts_table(spark, folder), "retweet_count", threshold, limit)
 
 
 def preview_posts(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """Any ``limit`` rows of the posts table, as a first look at stored data."""
     return R.preview(posts_table(spark, folder), limit)
 
 
 def top_authors_by_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k author names with most stored posts, ranked, ties by name."""
     return R.top_authors_by_posts(posts_table(spark, folder), k)
 
 
 def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored posts per lower-cased hashtag."""
     return R.hashtag_counts(posts_table(spark, folder))
 
 
 def duplicate_post_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty texts stored at least twice, with post and author counts: reposts, campaigns, bots."""
     return R.duplicate_texts(posts_table(spark, folder))
 
 
 def posts_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored posts per UTC hour of creation (NULL hour for unreadable times), for time charts."""
     return R.posts_per_hour(posts_table(spark, folder))
 
 
 def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of stored follower counts, within 0.0001 rank error."""
     return R.follower_quantiles(posts_table(spark, folder))
 
 
 def sample_posts(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of the posts table for quick inspection."""
     return R.sample(posts_table(spark, folder), fraction, seed)
 
 
@@ -249,6 +267,7 @@ def sample_posts(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
 
 
 def late_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed files overtaken by files with greater names that landed earlier, with how many."""
     return R.late_files(table(spark, folder, "feed_files"))
 
 
