@@ -264,6 +264,22 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
+def read_feed_lines_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Landed feed files as a stream of messages (``value``), read in parallel line splits.
+
+    For jobs that need no line numbers; files are taken oldest first, one per
+    trigger by default, and a late file is still read once.
+    """
+    lines = (
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .load(landing)
+    )
+    return lines.select(message_text(F.col("value")).alias("value"))
+
+
 def feed_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -275,7 +291,7 @@ def feed_ingest_stream(
 
     Feed lines carry no record identity, so equal lines give equal rows.
     """
-    lines = drop_keepalives(read_feed_stream(spark, landing))
+    lines = drop_keepalives(read_feed_lines_stream(spark, landing))
     posts = M.strip_emoji(M.parsed_posts(lines, keep=[])).select(*POST_COLUMNS)
     writer = (
         posts.writeStream.format("json")
