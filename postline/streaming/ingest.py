@@ -322,6 +322,7 @@ def publish_stream(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     send: Callable[[DataFrame, str], None] | None = None,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Number tracked feed messages as files land and send them as ``key, value`` records.
 
@@ -333,7 +334,7 @@ def publish_stream(
     """
     if not [t for t in terms if t.split()]:
         raise ValueError("no active tracked term")
-    lines = drop_keepalives(read_feed_stream(spark, landing))
+    lines = drop_keepalives(read_feed_stream(spark, landing, files_per_trigger))
     ledger = f"{checkpoint.rstrip('/')}-ledger"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
