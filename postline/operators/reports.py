@@ -43,9 +43,33 @@ def above(df: DataFrame, column: str, threshold: int, limit: int | None = 5) ->
     return out if limit is None else out.limit(limit)
 
 
-def preview(df: DataFrame, limit: int = 10) -> DataFrame:
-    """Any ``limit`` rows, as a first look; no order is implied."""
-    return df.limit(limit)
+def preview(df: DataFrame, limit: int | None = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``limit`` rows, as a first look; no order is implied unless ``order_by`` is given."""
+    return _limited(df, limit, order_by)
+
+
+def _limited(df: DataFrame, limit: int | None, order_by: Sequence[str] | None) -> DataFrame:
+    if order_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    return df if limit is None else df.limit(limit)
+
+
+def followers_above(
+    posts: DataFrame, threshold: int = 100, n: int | None = 5, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Up to ``n`` posts whose author has strictly more than ``threshold`` followers.
+
+    Rows are posts, not distinct authors. ``order_by`` makes the answer
+    repeatable (a top-n instead of any n); ``n=None`` returns every match.
+    """
+    return _limited(posts.where(F.col("followers_count") > F.lit(threshold)), n, order_by)
+
+
+def retweets_above(
+    posts: DataFrame, threshold: int = 50, n: int | None = 5, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Up to ``n`` posts with strictly more than ``threshold`` retweets; see ``followers_above``."""
+    return _limited(posts.where(F.col("retweet_count") > F.lit(threshold)), n, order_by)
 
 
 def first_k_distinct(df: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:

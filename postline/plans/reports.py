@@ -220,12 +220,12 @@ def feed_filter_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 def followers_above(spark: SparkSession, folder: str, threshold: int = 100, limit: int = 5) -> DataFrame:
     """Up to ``limit`` posts of the posts table whose author has more than ``threshold`` followers."""
-    return R.above(posts_table(spark, folder), "followers_count", threshold, limit)
+    return R.followers_above(posts_table(spark, folder), threshold, limit)
 
 
 def retweets_above(spark: SparkSession, folder: str, threshold: int = 50, limit: int = 5) -> DataFrame:
     """Up to ``limit`` posts of the posts table with more than ``threshold`` retweets."""
-    return R.above(posts_table(spark, folder), "retweet_count", threshold, limit)
+    return R.retweets_above(posts_table(spark, folder), threshold, limit)
 
 
 def preview_posts(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:

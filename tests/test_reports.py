@@ -198,3 +198,14 @@ def test_late_files_equal_pairwise_count(spark, group_rows):
             want[f] = (lines, c)
     got = {r["file_name"]: (r["lines"], r["overtaken_by"]) for r in R.late_files(df, group_rows).collect()}
     assert got == want
+
+
+def test_ordered_limits_are_repeatable(spark):
+    df = spark.createDataFrame(
+        [("c", f"t{i}", "n", 100 + i, 1, 40 + i, 1) for i in range(20)],
+        "created_at string, text string, name string, followers_count int, friends_count int, retweet_count int, reply_count int",
+    )
+    top = R.followers_above(df.repartition(4), 105, 3, order_by=["followers_count"]).collect()
+    assert [r["followers_count"] for r in top] == [106, 107, 108]
+    assert R.retweets_above(df, 50, None).count() == 9
+    assert [r["text"] for r in R.preview(df, 2, order_by=["text"]).collect()] == ["t0", "t1"]

@@ -95,3 +95,22 @@ def test_publish_stream_numbers_like_batch_and_replays_keep_keys(spark, tmp_path
     got = sorted((int(r["key"]), r["value"]) for r in spark.read.option("recursiveFileLookup", "true").parquet(out).collect())
     assert [k for k, _ in got] == list(range(1, 7))
     assert [v for _, v in got] == ['{"text":"vaccination today"}', '{"text":"Vaccination again"}'] * 3
+
+
+def test_read_raw_posts_batch_and_stream(spark, tmp_path):
+    from postline.sources.feed import read_raw_posts
+
+    landing = tmp_path / "feed"
+    landing.mkdir()
+    (landing / "a.jsonl").write_text('{"text":"one"}\r\n\n{"text":"two"}\n')
+    batch = read_raw_posts(spark, str(landing)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["value"]) for r in batch] == [(1, '{"text":"one"}'), (3, '{"text":"two"}')]
+    q = (
+        read_raw_posts(spark, str(landing), streaming=True)
+        .writeStream.format("memory")
+        .queryName("raw_posts_test")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert sorted(r[0] for r in spark.table("raw_posts_test").collect()) == ['{"text":"one"}', '{"text":"two"}']
