@@ -83,3 +83,15 @@ def test_created_at(spark):
     )
     got = [r[0] for r in df.select(F.date_format(created_at_timestamp(F.col("s")), "yyyy-MM-dd HH:mm:ss")).collect()]
     assert got == ["2026-03-01 00:05:34", "2026-03-01 00:05:34", None, None]
+
+
+def test_matched_term_ids_match_plain_python(spark, small):
+    records = spark.read.parquet(f"{small}/topic_records.parquet").select("topic", "kafka_partition", "kafka_offset", "value")
+    terms = T.active_terms(spark.read.parquet(f"{small}/tracked_terms.parquet")) + [(9999, "  ")]
+    got = {(r["kafka_partition"], r["kafka_offset"], r["term_id"]) for r in T.matched_term_ids(records, terms).collect()}
+    want = set()
+    for r in records.collect():
+        for term_id, term in terms:
+            if oracles.tracked(r["value"], [term]):
+                want.add((r["kafka_partition"], r["kafka_offset"], term_id))
+    assert got == want
