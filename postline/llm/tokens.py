@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import string
-import sys
-import types
 import unicodedata
 
 import numpy as np
 
+from postline.llm.worker import kept
+
 #: The vocabulary file used when the caller names none, in the folder that the
 #: environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -63,7 +63,4 @@ class WordEncoder(dict):
 
 def worker_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker, which later tasks use again."""
-    kept = sys.modules.setdefault("postline_worker_state", types.ModuleType("postline_worker_state")).__dict__
-    if path not in kept:
-        kept[path] = WordEncoder(path)
-    return kept[path]
+    return kept(("encoder", path), lambda: WordEncoder(path))
