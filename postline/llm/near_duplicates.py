@@ -60,10 +60,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = batch.column(0), batch.column(1)
         for begin, end in sketches.set_slices(texts):
             shingles, first = sketches.shingle_sets(texts.slice(begin, end - begin), SHINGLE_WORDS)
+            # Half a hash is enough to match the shingles of two documents: two sets of a
+            # thousand each count one too many once in four thousand pairs.
+            short = (shingles >> np.uint64(sketches.SHINGLE_BITS - 32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.slice(begin, end - begin),
-                    pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(short)),
                 ],
                 ["id", "shingles"],
             )
@@ -85,6 +88,15 @@ def _candidates(members: DataFrame) -> DataFrame:
     return pairs.filter("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _links(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that the full sets confirm."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    pairs = pairs.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    return pairs.filter(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -114,14 +126,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
     # A set much smaller than the other can't reach the similarity.
     fits = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    pairs = stored(pairs.filter(fits), "near-pairs")
+    pairs = stored(pairs.filter(fits).select("a", "b"), "near-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "near-sets")
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "near-sets")
+    # First each document is compared with its smallest partner. Most groups are
+    # then whole, and only pairs from different ones are left to compare.
+    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sizes, sets), "near-links")
+    groups = stored(components(nearest), "near-components")
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    links = pairs.withColumn("shared", shared).filter(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared")))
-    groups = stored(components(links.select("a", "b")), "near-components")
+        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        pairs = pairs.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    apart = stored(pairs.filter("group_a <> group_b").select("a", "b"), "near-pairs-apart")
+    others = _links(apart, sizes, sets)
+    groups = stored(components(nearest.union(others)), "near-components")
     found = members.join(groups, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")
     return found.select(
