@@ -14,13 +14,23 @@ from postline.llm.worker import kept
 #: environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded words are kept for reuse up to this many, then forgotten together.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 2_000_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def byte_characters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies show bytes.
+
+    Visible Latin-1 characters stand for themselves, and the other bytes, in
+    order, for the characters from 256 on.
+    """
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255) or b == 173]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordEncoder(dict):
     """Encodes texts word by word, each distinct word once.
 
@@ -33,22 +43,25 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         # Spark runs one task per core; the tokenizer's own threads would compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         super().__init__()
         self._whole = Tokenizer.from_file(path)
         # Letters in normal form need no normaliser and no splitting.
-        self._letters = Tokenizer(self._whole.model)
-        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = self._whole.model
+        self._shown = byte_characters()
 
     def _word(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
         lowered = stem[:1].lower() + stem[1:]
         if len(lowered) == len(stem) and (stem != word or lowered != stem) and stem.isalpha():
             return self[lowered] + (self[word[len(stem) :]] if stem != word else b"")
-        plain = stem == word and stem.isalpha() and stem == stem.lower() and unicodedata.is_normalized("NFC", stem)
-        encoding = (self._letters if plain else self._whole).encode(word, add_special_tokens=False)
-        return np.array(encoding.ids, dtype="<u4").tobytes()
+        if stem == word and stem.isalpha() and stem == stem.lower() and unicodedata.is_normalized("NFC", stem):
+            shown = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self._shown)
+            ids = [token.id for token in self._letters.tokenize(shown)]
+        else:
+            ids = self._whole.encode(word, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._word(word)
