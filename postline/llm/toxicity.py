@@ -36,7 +36,7 @@ TELLING = 4
 PART = 20
 #: Kernel values below this are taken as 0: nearly all words are near no landmark.
 NEAR = 0.3
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 SPELLED = re.compile(r"(?<!\w)(?:\w[\W_]{1,2}){3,}\w(?!\w)")
 INNER = re.compile(r"[\W_]+")
 
@@ -104,8 +104,7 @@ class Landmarks:
 def words_of(text: str | None) -> set[str]:
     """Lower-case words without marks inside; letters spelled out count as a word too."""
     lowered = (text or "").lower()
-    words = set(lowered.split())
-    words |= {INNER.sub("", w) for w in words if not w.isalnum()}
+    words = {w if w.isalnum() else INNER.sub("", w) for w in set(lowered.split())}
     words |= {INNER.sub("", m[0]) for m in SPELLED.finditer(lowered)}
     return words
 
