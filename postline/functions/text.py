@@ -62,10 +62,6 @@ def strip_emoji(c: Column) -> Column:
 # Characters that make up a word for term and hashtag matching.
 WORD_CHARS = r"\p{L}\p{N}_"
 
-# The live feed accepts at most this many tracked phrases per connection.
-MAX_TERMS = 400
-
-
 def term_words(term: str) -> list[str]:
     """A tracked term's words: split on any white space; a blank term has none."""
     return term.split()
@@ -80,9 +76,22 @@ def word_pattern(word: str) -> str:
     return f"(?iu)(?<![{WORD_CHARS}]){_quote(word)}(?![{WORD_CHARS}])"
 
 
+def word_key(word: str) -> str:
+    """Equal for words that the matcher takes as equal: letters fold one by one."""
+    return "".join(c.lower() if len(c.lower()) == 1 else c for c in word)
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True when any condition is, as a balanced tree, so thousands don't nest deeply."""
+    level = list(conditions)
+    while len(level) > 1:
+        level = [level[i] | level[i + 1] if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
+
+
 def term_matches(text: Column, term: str) -> Column | None:
     """True when every word of ``term`` occurs in ``text`` as a whole word; None for a blank term."""
-    words = list({w.casefold(): w for w in term_words(term)}.values())
+    words = list({word_key(w): w for w in term_words(term)}.values())
     if not words:
         return None
     cond = None
@@ -97,19 +106,14 @@ def tracked(text: Column, terms: Sequence[str]) -> Column:
 
     Raises when no usable term is given, as the feed refuses an empty filter.
     """
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"{len(terms)} tracked terms; the feed accepts at most {MAX_TERMS}")
     seen: dict[tuple[str, ...], Column] = {}
     for t in terms:
-        key = tuple(sorted(set(w.casefold() for w in term_words(t))))
+        key = tuple(sorted({word_key(w) for w in term_words(t)}))
         if key and key not in seen:
             seen[key] = term_matches(text, t)
     if not seen:
         raise ValueError("no active tracked term")
-    cond = None
-    for c in seen.values():
-        cond = c if cond is None else (cond | c)
-    return cond
+    return any_of(list(seen.values()))
 
 
 HASHTAG_PATTERN = f"(?<![{WORD_CHARS}])#([{WORD_CHARS}]+)"
@@ -123,7 +127,7 @@ def hashtags(text: Column) -> Column:
 # Feed time format: weekday, month, day, time, UTC offset, year, e.g.
 # "Sun Mar 01 00:05:34 +0000 2026". The weekday is checked for shape only.
 CREATED_AT_SHAPE = (
-    r"^(?i)(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
     r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 )
@@ -131,11 +135,5 @@ CREATED_AT_SHAPE = (
 
 def created_at_timestamp(c: Column) -> Column:
     """Parse feed time text into a TIMESTAMP (UTC instant); NULL when not a valid date."""
-    parsed = F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    parsed = F.try_to_timestamp(F.substr(c, F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))
     return F.when(c.rlike(CREATED_AT_SHAPE), parsed)
-
-
-def normalise_term(term: str) -> str:
-    """A term as its words joined by single spaces, for display."""
-    return " ".join(term_words(term))
-

@@ -180,8 +180,17 @@ def follower_quantiles(posts: DataFrame, quantiles: Sequence[float] = (0.5, 0.9,
 
 
 def sample(posts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed gives the same rows."""
-    return posts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``; the same seed gives the same rows.
+
+    A hash of the row, the seed and the number of the copy decides, so the sample
+    doesn't depend on how the rows are stored or split.
+    """
+    columns = posts.columns
+    copies = posts.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    row = F.xxhash64(F.lit(seed), *columns)
+    draw = lambda k: F.pmod(F.xxhash64(row, k), F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))
+    kept = F.filter(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")), draw)
+    return copies.select(*columns, F.explode(kept).alias("_copy")).drop("_copy")
 
 
 # --- reports over raw records -------------------------------------------
@@ -198,10 +207,10 @@ def late_post_share(posts: DataFrame, late_after_seconds: int = 3600) -> DataFra
     ``posts`` holds one row per distinct record with ``broker_ts``.
     """
     created = created_at_timestamp(F.col("created_at"))
-    lag = F.unix_seconds(F.col("broker_ts")) - F.unix_seconds(created)
+    lag = F.unix_micros(F.col("broker_ts")) - F.unix_micros(created)
     flagged = posts.select(
         utc_day(F.col("broker_ts")).alias("day"),
-        F.coalesce(lag > F.lit(late_after_seconds), F.lit(False)).alias("_late"),
+        F.coalesce(lag > F.lit(late_after_seconds * 1_000_000), F.lit(False)).alias("_late"),
         created.isNull().alias("_unparsed"),
     )
     out = flagged.groupBy("day").agg(

@@ -46,6 +46,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/postline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any other trouble with it raises an error."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """The rows under ``path`` and its sub-folders, or none if nothing was ever written there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(path)
+
+
 def append_json_lines(df: DataFrame, path: str) -> None:
     """Append posts to the store at ``path``, creating it when absent.
 

@@ -48,14 +48,14 @@ def ingest_rows(records: DataFrame) -> DataFrame:
     """Stream of topic records to stream of clean posts, with rejected counts observed.
 
     Copies of a record are dropped by identity in checkpointed state. Each
-    micro-batch reports ``read``, ``kept`` and ``rejected`` in its progress
-    (``observedMetrics["ingest"]``).
+    micro-batch reports in its progress how many records it ``read``, copies
+    included, and how many distinct ones it ``kept`` and ``rejected``.
     """
+    records = records.observe("topic", F.count(F.lit(1)).alias("read"))
     classified = M.classify_records(records, with_value=False, with_fields=True)
     distinct = M.dedupe_records(classified)
     observed = distinct.observe(
         "ingest",
-        F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("outcome") == "kept").alias("kept"),
         F.count_if(F.col("outcome") != "kept").alias("rejected"),
     )
@@ -121,6 +121,12 @@ def ingest_nonempty_batches(
     return run(with_trigger(writer, trigger).start(), trigger)
 
 
+#: Columns of the posts that ``ingest_with_late_side_output`` writes to the side.
+LATE_SCHEMA = (
+    "topic STRING, kafka_partition INT, kafka_offset BIGINT, created_at STRING, broker_ts TIMESTAMP, lag_seconds BIGINT"
+)
+
+
 def ingest_with_late_side_output(
     records: DataFrame,
     out_path: str,
@@ -183,7 +189,8 @@ def window_counts_stream(
 
 def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Current count of every window: its value from the latest batch that changed it."""
-    updates = spark.read.option("recursiveFileLookup", "true").parquet(out_path)
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, posts BIGINT, batch INT"
+    updates = store.read_if_written(spark, out_path, schema)
     latest = updates.groupBy("window_start").agg(
         F.max_by(F.struct("window_end", "posts"), F.col("batch")).alias("_v")
     )
@@ -215,15 +222,12 @@ def topic_stream_from_latest(spark: SparkSession, src, checkpoint: str) -> DataF
     if src.fmt == "kafka":
         return subscribe_topic(spark, src)
     marker = f"{checkpoint.rstrip('/')}-start-offsets"
-    try:
-        start = spark.read.parquet(marker)
-        start.first()
-    except Exception:
+    if not store.path_exists(spark, marker):
         existing = spark.read.schema(subscribe_topic(spark, src).schema).parquet(src.location)
         existing.groupBy("topic", "kafka_partition").agg(
             F.max("kafka_offset").alias("start_offset")
-        ).write.mode("overwrite").parquet(marker)
-        start = spark.read.parquet(marker)
+        ).write.parquet(marker)
+    start = spark.read.parquet(marker)
     stream = subscribe_topic(spark, TopicSource("parquet", src.location, max_per_trigger=src.max_per_trigger))
     joined = stream.join(F.broadcast(start), ["topic", "kafka_partition"], "left")
     passed = joined.where(F.col("start_offset").isNull() | (F.col("kafka_offset") > F.col("start_offset")))
@@ -305,13 +309,17 @@ def feed_ingest_stream(
 FEED_ORDER = ("landed_at", "file_name", "line_no")
 
 
-def _ledger(spark: SparkSession, ledger: str) -> dict[int, tuple[int, int]]:
-    """``batch_id -> (first_key, rows)`` recorded so far (one small row per micro-batch)."""
-    try:
-        rows = spark.read.parquet(ledger).collect()
-    except Exception:
-        return {}
-    return {int(r["batch_id"]): (int(r["first_key"]), int(r["rows"])) for r in rows}
+LEDGER_SCHEMA = "batch_id BIGINT, first_key BIGINT, rows BIGINT"
+
+
+def _first_key(spark: SparkSession, ledger: str, batch_id: int) -> tuple[int, bool]:
+    """A micro-batch's first key, and whether the ledger holds it already."""
+    entries = store.read_if_written(spark, ledger, LEDGER_SCHEMA)
+    own, last = entries.agg(
+        F.min(F.when(F.col("batch_id") == batch_id, F.col("first_key"))),
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("first_key") + F.col("rows") - 1)),
+    ).first()
+    return (own, True) if own is not None else ((last or 0) + 1, False)
 
 
 def publish_stream(
@@ -338,13 +346,9 @@ def publish_stream(
     ledger = f"{checkpoint.rstrip('/')}-ledger"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        entries = _ledger(spark, ledger)
+        first, recorded = _first_key(spark, ledger, batch_id)
         tracked = track_terms(batch, terms).persist()
         try:
-            if batch_id in entries:
-                first = entries[batch_id][0]
-            else:
-                first = 1 + max((k + n - 1 for b, (k, n) in entries.items() if b < batch_id), default=0)
             n = tracked.count()
             numbered = number_rows(tracked, FEED_ORDER, start=first, out="_seq")
             records = numbered.select(F.col("_seq").cast("string").alias("key"), "value")
@@ -352,10 +356,8 @@ def publish_stream(
                 send(records, f"{topic_path}/batch_id={batch_id}")
             elif n:
                 records.write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
-            if batch_id not in entries:
-                spark.createDataFrame(
-                    [(batch_id, first, n)], "batch_id BIGINT, first_key BIGINT, rows BIGINT"
-                ).write.mode("append").parquet(ledger)
+            if not recorded:
+                spark.createDataFrame([(batch_id, first, n)], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
         finally:
             tracked.unpersist()
 
@@ -367,10 +369,11 @@ def progress_metrics(query: StreamingQuery) -> list[dict]:
     """Per micro-batch ``batch_id, read, kept, rejected`` from a query's recent progress."""
     out = []
     for p in query.recentProgress:
-        m = (p.observedMetrics or {}).get("ingest")
-        if m is None:
+        observed = p.observedMetrics or {}
+        m, topic = observed.get("ingest"), observed.get("topic")
+        if m is None or topic is None:
             continue
         out.append(
-            {"batch_id": p.batchId, "read": int(m["read"]), "kept": int(m["kept"]), "rejected": int(m["rejected"])}
+            {"batch_id": p.batchId, "read": int(topic["read"]), "kept": int(m["kept"]), "rejected": int(m["rejected"])}
         )
     return out

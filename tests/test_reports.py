@@ -209,3 +209,18 @@ def test_ordered_limits_are_repeatable(spark):
     assert [r["followers_count"] for r in top] == [106, 107, 108]
     assert R.retweets_above(df, 50, None).count() == 9
     assert [r["text"] for r in R.preview(df, 2, order_by=["text"]).collect()] == ["t0", "t1"]
+
+
+def test_sample_ignores_how_rows_are_split(spark):
+    rows = spark.range(3000).selectExpr("id % 1500 AS a", "CAST(NULL AS STRING) AS b")
+    one, two = (sorted(map(tuple, R.sample(rows.repartition(n), 0.1, 7).collect())) for n in (1, 5))
+    assert one == two and 200 < len(one) < 400
+
+
+def test_lateness_counts_fractions_of_a_second(spark):
+    posts = spark.sql(
+        "SELECT 'Sun Mar 01 00:00:00 +0000 2026' AS created_at, timestamp'2026-03-01 01:00:00' + make_dt_interval(0, 0, 0, s) AS broker_ts"
+        " FROM VALUES (0.0), (0.5) AS t(s)"
+    )
+    row = R.late_post_share(posts).first()
+    assert (row.posts, row.late_posts, row.unparsed) == (2, 1, 0)

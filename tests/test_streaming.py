@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postline.operators import messages as M
@@ -114,3 +115,27 @@ def test_read_raw_posts_batch_and_stream(spark, tmp_path):
     )
     q.awaitTermination()
     assert sorted(r[0] for r in spark.table("raw_posts_test").collect()) == ['{"text":"one"}', '{"text":"two"}']
+
+
+def test_unreadable_state_stops_the_job(spark, small, tmp_path):
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    _land(_records(spark, small).limit(50), landing, 1)
+    src = TopicSource("parquet", landing, max_per_trigger=1)
+    S.topic_stream_from_latest(spark, src, ckpt)
+    for name in ("start-offsets", "ledger"):
+        folder = tmp_path / f"ckpt-{name}"
+        folder.mkdir(exist_ok=True)
+        # A made-up damaged file.
+        (folder / "part-00000.parquet").write_bytes(b"damaged")
+    with pytest.raises(Exception):
+        S.topic_stream_from_latest(spark, src, ckpt).sparkSession.read.parquet(f"{ckpt}-start-offsets").collect()
+    with pytest.raises(Exception):
+        S._first_key(spark, f"{ckpt}-ledger", 3)
+    assert S._first_key(spark, f"{ckpt}-none", 3) == (1, False)
+
+
+def test_streams_that_stored_nothing_have_no_rows(spark, tmp_path):
+    nothing = str(tmp_path / "nothing")
+    assert S.read_window_counts(spark, nothing).collect() == []
+    late = store.read_if_written(spark, nothing, S.LATE_SCHEMA)
+    assert late.count() == 0 and late.columns[-1] == "lag_seconds"

@@ -95,3 +95,10 @@ def test_matched_term_ids_match_plain_python(spark, small):
             if oracles.tracked(r["value"], [term]):
                 want.add((r["kafka_partition"], r["kafka_offset"], term_id))
     assert got == want
+
+
+def test_a_thousand_terms_and_words_that_fold_alike(spark):
+    terms = [f"term{i} word{i}" for i in range(1000)] + ["straße", "strasse"]
+    texts = ["Word7 and TERM7", "term7 word8", "die strasse", "DIE STRAßE", "strassen"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(tracked(F.col("s"), terms)).collect()] == [True, False, True, True, False]
