@@ -14,14 +14,13 @@ from postline.llm.decontamination import contaminated_words
 from postline.llm.exact_duplicates import exact_duplicates
 from postline.llm.near_duplicates import near_duplicates
 from postline.llm.packing import pack_documents
-from postline.llm.tables import stored, table
+from postline.llm.tables import few_sent, stored, table
 from postline.llm.toxicity import document_model, score
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in the column ``id`` of ``ids``."""
-    # Once written, the ids' size is known, and few ids are sent to the documents.
-    gone = stored(ids.select("id").distinct(), "dropped-documents")
+    gone = few_sent(stored(ids.select("id").distinct(), "dropped-documents"))
     return docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postline.llm import sketches, words
 from postline.llm.components import components
-from postline.llm.tables import stored, table
+from postline.llm.tables import few_sent, stored, table
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -66,9 +66,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.slice(begin, end - begin),
+                    pa.array(np.diff(first).astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(short)),
                 ],
-                ["id", "shingles"],
+                ["id", "n", "shingles"],
             )
 
 
@@ -78,21 +79,21 @@ def _candidates(members: DataFrame) -> DataFrame:
     # XOR with a constant permutes the ids, so its minimum names one member.
     orders = [F.xxhash64("band", F.lit(seed)) for seed in CENTRES]
     firsts = [F.min(F.col("id").bitwiseXOR(x)).alias(f"x{i}") for i, x in enumerate(orders)]
-    buckets = banded.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("id").alias("low"), F.max("id").alias("high"), *firsts)
+    buckets = banded.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"), *firsts)
     named = [F.col(f"x{i}").bitwiseXOR(x) for i, x in enumerate(orders)]
     buckets = stored(
-        buckets.filter("size > 1").select("band", "key", F.array_distinct(F.array("low", "high", *named)).alias("centres")),
+        buckets.filter("low <> high").select("band", "key", F.array_distinct(F.array("low", "high", *named)).alias("centres")),
         "near-buckets",
     )
     pairs = banded.join(buckets, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
     return pairs.filter("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
-def _links(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that the full sets confirm."""
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        named = sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}"))
+        pairs = pairs.join(named, side)
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     return pairs.filter(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
@@ -127,17 +128,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A set much smaller than the other can't reach the similarity.
     fits = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
     pairs = stored(pairs.filter(fits).select("a", "b"), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"), "near-sets")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-wanted")
+    compared = texts.join(few_sent(wanted), "id", "left_semi")
+    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
     # First each document is compared with its smallest partner. Most groups are
     # then whole, and only pairs from different ones are left to compare.
-    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sizes, sets), "near-links")
+    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "near-links")
     groups = stored(components(nearest), "near-components")
     for side in ("a", "b"):
         named = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
         pairs = pairs.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = stored(pairs.filter("group_a <> group_b").select("a", "b"), "near-pairs-apart")
-    others = _links(apart, sizes, sets)
+    others = _links(apart, sets)
     groups = stored(components(nearest.union(others)), "near-components")
     found = members.join(groups, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")

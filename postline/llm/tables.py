@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postline.sources.store import new_work_dir
 
+#: So many ids at most are sent whole to every executor, where they take about 100 MB.
+SENT_IDS = 2_000_000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of the folder that holds the corpus."""
@@ -21,3 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def few_sent(ids: DataFrame) -> DataFrame:
+    """The one-column table ``ids``, sent to every executor in joins if its count allows it.
+
+    Larger tables are left to Spark, which then shuffles both sides of the join.
+    """
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
