@@ -5,9 +5,10 @@ dealt out by hash, each is given to the smallest document that has it, and
 every later document learns which of its edges are repeated. Neighbouring
 repeated edges then merge into one path in the document, which is removed.
 
-Edges travel as packed hashes, one row per document and bucket, and answers
-come back as bits. An edge that occurs many times in one slice of the input is
-sent once, so passages that very many documents share stay small.
+Edges travel as packed hashes, one row per bucket and slice of the input, and
+answers come back as bits, which each slice then deals out to its documents. An
+edge that occurs many times in one slice is sent once, so passages that very
+many documents share stay small.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ WINDOW = 13
 #: Text bytes whose edges share a bucket, and text bytes compared before sending.
 BUCKET_BYTES = 24_000_000
 SLICE_BYTES = 12_000_000
-_ROW = pa.schema(
-    [("bucket", pa.int32()), ("id", pa.int64()), ("text_key", pa.int64()), ("slice", pa.int64()), ("data", pa.binary())]
-)
-_ROW_DDL = "bucket int, id long, text_key long, slice long, data binary"
+#: ``docs`` says whose edges ``data`` holds. From a slice to a bucket it has two
+#: integers per document: the id, and its place in the slice with its number of
+#: edges. Back to the slice it has only the second.
+_ROW = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("docs", pa.binary()), ("data", pa.binary())])
+_ROW_DDL = "bucket int, slice long, docs binary, data binary"
+_FOUND_DDL = "id long, text_key long, slice long, answers array<struct<bucket: int, data: binary>>"
+_COUNT_BITS = 32
 
 
 def _edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +67,11 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def _unpacked(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents' places in their slice, and their numbers of edges."""
+    return docs >> _COUNT_BITS, docs & ((1 << _COUNT_BITS) - 1)
+
+
 def _ask(batch: pa.RecordBatch, number: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The edges of a slice that only other slices can tell about, and its own answers."""
     ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -72,52 +81,94 @@ def _ask(batch: pa.RecordBatch, number: int, buckets: int) -> Iterator[pa.Record
     order = np.argsort(hashes)
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[order] = ids[rows[order]] > _lows(order, hashes, ids[rows])
-
-    known = np.unique(rows[repeated])
-    bounds = np.searchsorted(rows, np.stack((known, known + 1)))
-    bits = [np.packbits(repeated[a:b]).tobytes() for a, b in bounds.T]
-    # Answers found here only pass through, in groups of their own.
-    own = (buckets + known % buckets).astype(np.int32)
+    # What the slice knows itself only passes through the buckets, in a group of its own.
+    own = np.concatenate((ids, keys, np.bincount(rows, minlength=len(ids)))).astype(np.int64)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(own), pa.array(ids[known]), pa.array(keys[known]), pa.array(np.full(len(known), number)), pa.array(bits, pa.binary())],
+        [
+            pa.array([buckets + number % buckets], pa.int32()),
+            pa.array([number]),
+            pa.array([own.tobytes()], pa.binary()),
+            pa.array([np.packbits(repeated).tobytes()], pa.binary()),
+        ],
         schema=_ROW,
     )
     open_ = order[~repeated[order]]
-    open_ = open_[np.argsort(rows[open_], kind="stable")]
-    sent, of = hashes[open_], rows[open_]
-    fresh = np.concatenate(([True], (sent[1:] != sent[:-1]) | (of[1:] != of[:-1])))
-    sent, of = sent[fresh], of[fresh]
-    bucket = _bucket(sent, buckets)
-    lead = np.flatnonzero(np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (of[1:] != of[:-1]))))
-    owner = of[lead]
+    place = _bucket(hashes[open_], buckets).astype(np.int64) * len(ids) + rows[open_]
+    by_place = np.argsort(place, kind="stable")
+    sent, place = hashes[open_[by_place]], place[by_place]
+    fresh = np.concatenate(([True], (sent[1:] != sent[:-1]) | (place[1:] != place[:-1])))
+    sent, place = sent[fresh], place[fresh]
+    lead = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+    bucket, owner = np.divmod(place[lead], len(ids))
+    docs = np.stack((ids[owner], (owner << _COUNT_BITS) | np.diff(np.append(lead, len(sent)))), axis=1)
+    turn = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
     yield pa.RecordBatch.from_arrays(
         [
-            pa.array(bucket[lead]),
-            pa.array(ids[owner]),
-            pa.array(keys[owner]),
-            pa.array(np.full(len(lead), number)),
-            _binary(sent, np.append(lead, len(sent))),
+            pa.array(bucket[turn].astype(np.int32)),
+            pa.array(np.full(len(turn), number)),
+            _binary(docs.ravel(), 2 * np.append(turn, len(lead))),
+            _binary(sent, np.append(lead[turn], len(sent))),
         ],
         schema=_ROW,
     )
 
 
 def _answer(group: pa.Table, buckets: int) -> pa.Table:
-    """Per document and bucket, which of the edges sent an earlier document has."""
+    """Per slice, which of the edges it sent to this bucket an earlier document has."""
     group = group.combine_chunks()
     if not group.num_rows or group.column("bucket")[0].as_py() >= buckets:
         return group
-    data = group.column("data")
-    sizes = np.asarray(pa.compute.binary_length(data)) // 8
-    hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in data])
-    ids = np.repeat(group.column("id").to_numpy(), sizes)
+    docs = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2) for x in group.column("docs")]
+    hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("data")])
+    runs = np.concatenate(docs)
+    count = _unpacked(runs[:, 1])[1]
+    ids = np.repeat(runs[:, 0], count)
     order = np.argsort(hashes)
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[order] = ids[order] > _lows(order, hashes, ids)
-    cuts = np.concatenate(([0], np.cumsum(sizes)))
-    found = np.flatnonzero(np.add.reduceat(repeated, cuts[:-1], dtype=np.int64))
-    bits = [np.packbits(repeated[cuts[i] : cuts[i + 1]]).tobytes() for i in found]
-    return group.take(pa.array(found)).set_column(4, "data", pa.array(bits, pa.binary()))
+    # Documents without a repeated edge need no answer.
+    hit = np.add.reduceat(repeated, np.cumsum(count) - count, dtype=np.int64) > 0
+    bits = repeated[np.repeat(hit, count)]
+    rows = np.concatenate(([0], np.cumsum([len(x) for x in docs])))
+    told = np.concatenate(([0], np.cumsum(hit)))[rows]
+    edges = np.concatenate(([0], np.cumsum(count * hit)))[rows]
+    some = np.flatnonzero(np.diff(told))
+    whose = runs[hit, 1]
+    return pa.Table.from_arrays(
+        [
+            group.column("bucket").take(pa.array(some)),
+            group.column("slice").take(pa.array(some)),
+            pa.array([whose[told[i] : told[i + 1]].tobytes() for i in some], pa.binary()),
+            pa.array([np.packbits(bits[edges[i] : edges[i + 1]]).tobytes() for i in some], pa.binary()),
+        ],
+        schema=_ROW,
+    )
+
+
+def _deal(group: pa.Table, buckets: int) -> pa.Table:
+    """The answers to a slice, for each of its documents that has repeated edges."""
+    answers: dict[int, list[dict]] = {}
+    ids = keys = np.zeros(0, np.int64)
+    for row in group.to_pylist():
+        docs = np.frombuffer(row["docs"], np.int64)
+        if row["bucket"] >= buckets:
+            ids, keys, count = docs.reshape(3, -1)
+            place = np.arange(len(ids))
+        else:
+            place, count = _unpacked(docs)
+        ends = np.cumsum(count)
+        bits = np.unpackbits(np.frombuffer(row["data"], np.uint8), count=int(ends[-1]))
+        before = np.concatenate(([0], np.cumsum(bits, dtype=np.int64)))
+        for i in np.flatnonzero(before[ends] > before[ends - count]):
+            data = np.packbits(bits[ends[i] - count[i] : ends[i]]).tobytes()
+            answers.setdefault(int(place[i]), []).append({"bucket": min(row["bucket"], buckets), "data": data})
+    found = np.fromiter(answers, np.int64, len(answers))
+    kind = pa.list_(pa.struct([("bucket", pa.int32()), ("data", pa.binary())]))
+    number = group.column("slice")[0].as_py()
+    return pa.Table.from_arrays(
+        [pa.array(ids[found]), pa.array(keys[found]), pa.array(np.full(len(found), number)), pa.array(list(answers.values()), kind)],
+        ["id", "text_key", "slice", "answers"],
+    )
 
 
 def _kept(text: str, answers: list[dict], buckets: int) -> tuple[int, int, bytes]:
@@ -169,15 +220,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def answer(group: pa.Table) -> pa.Table:
         return _answer(group, buckets)
 
+    def deal(group: pa.Table) -> pa.Table:
+        return _deal(group, buckets)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, answers in zip(batch.column(1), batch.column(2), strict=True):
                 text, answers = text.as_py(), answers.as_py()
                 if answers:
-                    # A row that occurs again was asked about in each of its slices.
-                    one = min(a["slice"] for a in answers)
-                    out.append(_kept(text, [a for a in answers if a["slice"] == one], buckets))
+                    out.append(_kept(text, answers, buckets))
                 else:
                     words = text.encode().split()
                     out.append((len(words), 0, b" ".join(words)))
@@ -188,7 +240,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     answers = rows.mapInArrow(ask, _ROW_DDL).groupBy("bucket").applyInArrow(answer, _ROW_DDL)
-    answers = answers.groupBy("id", "text_key").agg(F.collect_list(F.struct("slice", "bucket", "data")).alias("answers"))
+    answers = answers.groupBy("slice").applyInArrow(deal, _FOUND_DDL)
+    # A row that occurs again was asked about each time; one set of answers is whole.
+    answers = answers.groupBy("id", "text_key").agg(F.min_by("answers", "slice").alias("answers"))
     answers = stored(answers, "repeated-edges")
     both = rows.join(answers, ["id", "text_key"], "left").select("id", "text", "answers")
     return both.mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
