@@ -36,7 +36,8 @@ TELLING = 4
 PART = 20
 #: Kernel values below this are taken as 0: nearly all words are near no landmark.
 NEAR = 0.3
-MOST_WORDS = 1_000_000
+#: Words are remembered up to this many, then forgotten together.
+MOST_WORDS = 500_000
 SPELLED = re.compile(r"(?<!\w)(?:\w[\W_]{1,2}){3,}\w(?!\w)")
 INNER = re.compile(r"[\W_]+")
 
@@ -118,32 +119,47 @@ class _Describer:
 
     def __init__(self, landmarks: Landmarks):
         self.landmarks = landmarks
-        self.seen: dict[str, np.ndarray | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Each word's row in ``near``; words near no landmark share row 0.
+        self.seen: dict[str, int] = {}
+        self.near = np.zeros((1024, len(self.landmarks.words)), dtype=np.float32)
+        self.rows = 1
 
     @classmethod
     def of(cls, words: list[str]) -> _Describer:
         """The worker's describer for these landmarks, with the words seen so far."""
         return kept(("toxicity", *words), lambda: cls(Landmarks(words)))
 
+    def _learn(self, words: list[str]) -> None:
+        parts = [(w, p) for w in words for p in _parts(w)]
+        self.seen.update(dict.fromkeys(words, 0))
+        values = self.landmarks.kernel([p for _, p in parts])
+        found = np.flatnonzero(values.any(axis=1))
+        while self.rows + len(found) > len(self.near):
+            self.near = np.concatenate((self.near, np.zeros_like(self.near)))
+        for i in found.tolist():
+            word = parts[i][0]
+            if not self.seen[word]:
+                self.seen[word] = self.rows
+                self.rows += 1
+            row = self.near[self.seen[word]]
+            np.maximum(row, values[i], out=row)
+
     def describe(self, texts: list[str | None]) -> np.ndarray:
         out = np.zeros((len(texts), len(self.landmarks.words)), dtype=np.float32)
         for begin in range(0, len(texts), 64):
             each = [words_of(text) for text in texts[begin : begin + 64]]
-            new = list(set().union(*each) - self.seen.keys())
+            new = [w for w in set().union(*each) if w not in self.seen]
             if len(self.seen) + len(new) > MOST_WORDS:
-                self.seen = {}
+                self._forget()
                 new = list(set().union(*each))
-            parts = [(w, p) for w in new for p in _parts(w)]
-            self.seen.update(dict.fromkeys(new))
-            values = self.landmarks.kernel([p for _, p in parts])
-            for i in np.flatnonzero(values.any(axis=1)).tolist():
-                word = parts[i][0]
-                old = self.seen[word]
-                self.seen[word] = values[i].copy() if old is None else np.maximum(old, values[i])
+            self._learn(new)
             for i, words in enumerate(each, begin):
-                near = [v for v in map(self.seen.__getitem__, words) if v is not None]
-                if near:
-                    out[i] = np.max(near, axis=0)
+                rows = list(filter(None, map(self.seen.__getitem__, words)))
+                if rows:
+                    out[i] = self.near[rows].max(axis=0)
         return out
 
 

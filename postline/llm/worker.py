@@ -11,11 +11,12 @@ from typing import Any
 def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     """What ``make`` returned when this worker first asked for ``key``.
 
-    Only the latest state of each kind, the first part of the key, is held.
+    Only the latest state is held, so a worker that goes on to another job
+    doesn't keep the memory of the one before.
     """
     # The functions of a task are unpickled anew each time; a module stays.
     held = sys.modules.setdefault("postline_worker_state", types.ModuleType("postline_worker_state")).__dict__
-    kind = str(key[0])
-    if kind not in held or held[kind][0] != key:
-        held[kind] = (key, make())
-    return held[kind][1]
+    if "latest" not in held or held["latest"][0] != key:
+        held.pop("latest", None)
+        held["latest"] = (key, make())
+    return held["latest"][1]
