@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from postline.llm import sketches, words
 from postline.llm.components import components
 from postline.llm.tables import few_sent, stored, table
+from postline.llm.worker import forget
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -32,6 +33,7 @@ CENTRES = (1, 2)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         for begin, end in sketches.set_slices(texts):
@@ -56,6 +58,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         for begin, end in sketches.set_slices(texts):

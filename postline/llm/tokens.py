@@ -13,8 +13,10 @@ from postline.llm.worker import kept
 #: The vocabulary file used when the caller names none, in the folder that the
 #: environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-#: Encoded words are kept for reuse up to this many, then forgotten together.
-MOST_WORDS = 2_000_000
+#: Encoded words that came up again are kept for reuse up to this many, then
+#: forgotten together; words seen once wait in a smaller store of their own.
+MOST_WORDS = 500_000
+MOST_NEW_WORDS = 200_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -46,6 +48,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._new: dict[str, bytes] = {}
         self._whole = Tokenizer.from_file(path)
         # Letters in normal form need no normaliser and no splitting.
         self._letters = self._whole.model
@@ -64,10 +67,16 @@ class WordEncoder(dict):
         return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        ids = self._new.pop(word, None)
+        if ids is not None:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = ids
+            return ids
         ids = self._word(word)
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self._new) >= MOST_NEW_WORDS:
+            self._new.clear()
+        self._new[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
