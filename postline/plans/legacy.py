@@ -87,7 +87,7 @@ WHERE length(regexp_replace(value, '\r$', '')) > 0
 
 def sequence_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty feed messages numbered from 1 in (landed_at, file_name, line_no) order."""
-    numbered = number_keys(feed_messages_of(spark, folder), FEED_ORDER)
+    numbered = number_keys(feed_messages_of(spark, folder).select(*FEED_ORDER), FEED_ORDER)
     return numbered.select("file_name", "line_no", "key")
 
 

@@ -14,7 +14,6 @@ from postline.operators import reports as R
 from postline.operators import terms as T
 from postline.plans.ingest import posts_table, table, topic_records
 from postline.schema import POST_COLUMNS, RECORD_KEY
-from postline.sources.feed import feed_messages
 
 
 def _terms(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
@@ -209,9 +208,8 @@ def term_mentions_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def feed_filter_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: valid posts, those whose own text matches an active term, and the ratio, to check the feed's filter."""
     terms = [t for _, t in _terms(spark, folder)]
-    records = topic_records(spark, folder).select(*RECORD_KEY, "broker_ts", "value")
-    flagged = T.with_tracked_flag(records, terms)
-    posts = M.valid_posts(flagged, keep=[*RECORD_KEY, "broker_ts", "tracked"], clean=False)
+    flag = {"tracked": lambda j: T.is_tracked(j, terms)}
+    posts = M.valid_posts(topic_records(spark, folder), keep=[*RECORD_KEY, "broker_ts"], clean=False, extra=flag)
     return R.filter_precision(posts)
 
 
@@ -271,11 +269,6 @@ def late_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return R.late_files(table(spark, folder, "feed_files"))
 
 
-def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines as messages: the landed lines without one trailing carriage return."""
-    return feed_messages(table(spark, folder, "feed_files"))
-
-
 def hashtag_trends_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Hashtag mentions per day of arrival over distinct valid posts."""
     posts = M.valid_posts(topic_records(spark, folder), keep=[*RECORD_KEY, "broker_ts"])
