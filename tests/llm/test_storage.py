@@ -5,6 +5,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from postline.llm import tokens
 from postline.llm.archive import read_archive, write_archive
 from postline.llm.lengths import length_histogram, token_counts
 from postline.llm.packing import pack_documents
@@ -84,3 +85,11 @@ def test_length_histogram_equals_a_loop(spark):
         assert r.fitting_tokens == sum(fitting) and r.truncated_tokens == sum(min(s, r.n_tokens) for s in sizes)
         assert r["quantile"] == len(fitting) / len(sizes)
     assert length_histogram(token_counts(frame(spark, []))).count() == 0
+
+
+def test_forgotten_words_are_encoded_alike(monkeypatch):
+    text = " ".join(f"word{i % 7} Plain, letters{i % 3}!" for i in range(40))
+    whole = tokens.WordEncoder(tokens.vocabulary_path()).encode(text)
+    monkeypatch.setattr(tokens, "MOST_WORDS", 3)
+    monkeypatch.setattr(tokens, "MOST_NEW_WORDS", 4)
+    assert tokens.WordEncoder(tokens.vocabulary_path()).encode(text) == whole
