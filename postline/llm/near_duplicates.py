@@ -3,8 +3,10 @@
 Documents with equal shingle sets are merged first. The others are put into
 buckets, one per band of their sketch, and each bucket links its members to a
 few centres instead of to each other, so a bucket of m documents gives at most
-``len(CENTRES) * m`` candidate pairs. Every candidate is confirmed on the full
-sets, and the confirmed links give connected components.
+``len(CENTRES) + 2`` times m candidate pairs. Every candidate is confirmed on the
+full sets, and the confirmed links give connected components. Buckets that then
+still hold several components may hide a link between two members that are no
+centres; their documents are compared by the rarest shingles that they share.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline.llm import sketches, words
@@ -76,22 +78,53 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a bucket's centre and another member."""
-    banded = members.select("id", F.posexplode("keys").alias("band", "key"))
+def _buckets(banded: DataFrame) -> DataFrame:
+    """Buckets of several documents: their ``centres``, and whether a pair without a centre is left ``open``."""
     # XOR with a constant permutes the ids, so its minimum names one member.
     orders = [F.xxhash64("band", F.lit(seed)) for seed in CENTRES]
     firsts = [F.min(F.col("id").bitwiseXOR(x)).alias(f"x{i}") for i, x in enumerate(orders)]
-    buckets = banded.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"), *firsts)
+    buckets = banded.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("id").alias("low"), F.max("id").alias("high"), *firsts)
     named = [F.col(f"x{i}").bitwiseXOR(x) for i, x in enumerate(orders)]
-    buckets = stored(
-        buckets.filter("low <> high").select("band", "key", F.array_distinct(F.array("low", "high", *named)).alias("centres")),
-        "near-buckets",
-    )
+    buckets = buckets.filter("low <> high").withColumn("centres", F.array_distinct(F.array("low", "high", *named)))
+    return buckets.select("band", "key", "centres", (F.col("size") > F.size("centres") + 1).alias("open"))
+
+
+def _candidates(banded: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a bucket's centre and another member."""
     pairs = banded.join(buckets, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
     return pairs.filter("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _unsettled(banded: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents, with their ``group``, of open buckets that hold several groups."""
+    members = banded.join(buckets.filter("open").select("band", "key"), ["band", "key"])
+    members = members.join(groups, F.col("id") == F.col("node"), "left")
+    members = stored(members.select("band", "key", "id", F.coalesce("component", "id").alias("group")), "near-open")
+    several = members.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    return members.join(several, ["band", "key"], "left_semi").select("id", "group").distinct()
+
+
+def _rare_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs of different groups that can be alike, by the first shingle that they share.
+
+    Each document's shingles are put in one order for all: first those that no
+    other group has, then from rare to common. Two documents share at most the
+    shingles from their first common one on, so a pair that is alike meets at
+    a shingle with enough others after it in both.
+    """
+    shingles = sets.select("id", "n", "group", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    found = shingles.groupBy("shingle").agg(F.count("*").alias("found"), F.min("group").alias("low"), F.max("group").alias("high"))
+    order = Window.partitionBy("id").orderBy(F.desc("found"), F.desc("shingle"))
+    places = shingles.join(found.filter("low <> high"), "shingle").withColumn("rest", F.row_number().over(order))
+    places = stored(places.filter(100 * F.col("rest") >= PERCENT * F.col("n")).select("shingle", "id", "n", "group", "rest"), "near-places")
+    a, b = (places.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group", "rest")]) for side in "ab")
+    # The smaller document needs more of its shingles to be shared, so it has fewer places.
+    a = a.filter((100 + PERCENT) * F.col("rest_a") >= 2 * PERCENT * F.col("n_a"))
+    enough = (100 + PERCENT) * F.least("rest_a", "rest_b") >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    pairs = a.join(b, "shingle").filter("group_a <> group_b and n_a <= n_b").filter(enough)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that the full sets confirm."""
     for side in ("a", "b"):
@@ -125,7 +158,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "near-members",
     )
     sizes = members.filter("keys is not null").select("id", "n")
-    pairs = _candidates(members.filter("keys is not null"))
+    banded = members.select("id", F.posexplode("keys").alias("band", "key"))
+    buckets = stored(_buckets(banded), "near-buckets")
+    pairs = _candidates(banded, buckets)
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
     # A set much smaller than the other can't reach the similarity.
@@ -143,7 +178,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = pairs.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = stored(pairs.filter("group_a <> group_b").select("a", "b"), "near-pairs-apart")
     others = _links(apart, sets)
-    groups = stored(components(nearest.union(others)), "near-components")
+    links = stored(nearest.union(others), "near-links")
+    groups = stored(components(links), "near-components")
+    unsettled = stored(_unsettled(banded, buckets, groups), "near-unsettled")
+    compared = texts.join(few_sent(unsettled.select("id")), "id", "left_semi")
+    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
+    rest = _links(stored(_rare_pairs(sets.join(unsettled, "id")), "near-pairs-rare"), sets)
+    groups = stored(components(links.union(rest)), "near-components")
     found = members.join(groups, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")
     return found.select(

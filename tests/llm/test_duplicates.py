@@ -1,10 +1,11 @@
 import hashlib
+import random
 import re
 
 from postline.llm.components import components
 from postline.llm.exact_duplicates import exact_duplicates
 from postline.llm.near_duplicates import near_duplicates
-from tests.llm.rows import documents, frame
+from tests.llm.rows import documents, frame, prose
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -15,17 +16,22 @@ def shingles(text):
 
 
 def expected_components(rows):
-    sets = {i: shingles(t) for i, t in rows}
+    number = {}
+    sets = {i: {number.setdefault(s, len(number)) for s in shingles(t)} for i, t in rows}
+    links = []
+    for a in sets:
+        for b in sets:
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                links.append((a, b))
     group = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                both = sets[a] & sets[b]
-                if both and 100 * len(both) >= 85 * len(sets[a] | sets[b]) and group[b] > group[a]:
-                    group[b] = group[a]
-                    changed = True
+        for a, b in links:
+            if group[b] > group[a]:
+                group[b] = group[a]
+                changed = True
     return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
@@ -36,6 +42,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def template_family(pairs):
+    """Documents of one template, about 0.78 alike, in pairs that are about 0.86 alike."""
+    pick, template, rows = random.Random(5), prose(7, 404), []
+    for i in range(pairs):
+        places = pick.sample(range(4, 400, 6), 8)
+        for own in (places[2:5], places[5:8]):
+            text = list(template)
+            for at in places[:2]:
+                text[at] = f"pair{i}"
+            for at in own:
+                text[at] = f"own{len(rows)}"
+            rows.append((len(rows), " ".join(text)))
+    pick.shuffle(rows)
+    return [(i, text) for i, (_, text) in enumerate(rows)]
+
+
+def test_near_duplicates_within_a_large_template_family(spark):
+    rows = template_family(200)
+    want = expected_components(rows)
+    assert 150 < sum(kept for *_, kept in want.values()) <= 200
+    found = near_duplicates(frame(spark, rows)).collect()
+    assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in found} == want
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     assert near_duplicates(frame(spark, [(None, "a b")])).count() == 0
