@@ -24,17 +24,27 @@ from postline.llm.tables import few_sent, stored, table
 from postline.llm.worker import forget
 
 SHINGLE_WORDS = 5
-PERCENT = 85
-#: Two documents that are 85 % alike share a band of 5 values with probability
-#: 0.44, so all 25 bands miss them once in two million pairs.
-BANDS, ROWS = 25, 5
+#: So often at most may two documents that are just alike enough share no band.
+MISSED = 1e-6
 #: Seeds of the orders in which a bucket's smallest member is a centre, besides
 #: its smallest and largest id. Orders differ between bands, so two documents
 #: that meet in several buckets meet several sets of centres.
 CENTRES = (1, 2)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(percent: int) -> tuple[int, int]:
+    """Number of bands and values in each: the longest bands that find documents ``percent`` alike.
+
+    At 85 % that is 25 bands of 5 values, at 80 % 32 bands of 4.
+    """
+    for rows in range(sketches.BINS, 1, -1):
+        bands = sketches.BINS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    return sketches.BINS, 1
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     forget()
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
@@ -45,8 +55,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for salt in (1, 2):
                 total = np.concatenate(([0], np.cumsum(words.mix(shingles + np.uint64(salt << 60))))).astype(np.uint64)
                 sums.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
-            keys = sketches.band_keys(sketches.min_hashes(shingles, first), BANDS, ROWS)
-            offsets = pa.array(np.arange(0, (end - begin) * BANDS + 1, BANDS, dtype=np.int32))
+            keys = sketches.band_keys(sketches.min_hashes(shingles, first), bands, rows)
+            offsets = pa.array(np.arange(0, (end - begin) * bands + 1, bands, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.slice(begin, end - begin),
@@ -104,7 +114,7 @@ def _unsettled(banded: DataFrame, buckets: DataFrame, groups: DataFrame) -> Data
     return members.join(several, ["band", "key"], "left_semi").select("id", "group").distinct()
 
 
-def _rare_pairs(sets: DataFrame) -> DataFrame:
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that can be alike, by the first shingle that they share.
 
     Each document's shingles are put in one order for all: first those that no
@@ -116,38 +126,40 @@ def _rare_pairs(sets: DataFrame) -> DataFrame:
     found = shingles.groupBy("shingle").agg(F.count("*").alias("found"), F.min("group").alias("low"), F.max("group").alias("high"))
     order = Window.partitionBy("id").orderBy(F.desc("found"), F.desc("shingle"))
     places = shingles.join(found.filter("low <> high"), "shingle").withColumn("rest", F.row_number().over(order))
-    places = stored(places.filter(100 * F.col("rest") >= PERCENT * F.col("n")).select("shingle", "id", "n", "group", "rest"), "near-places")
+    places = stored(places.filter(100 * F.col("rest") >= percent * F.col("n")).select("shingle", "id", "n", "group", "rest"), "near-places")
     a, b = (places.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group", "rest")]) for side in "ab")
     # The smaller document needs more of its shingles to be shared, so it has fewer places.
-    a = a.filter((100 + PERCENT) * F.col("rest_a") >= 2 * PERCENT * F.col("n_a"))
-    enough = (100 + PERCENT) * F.least("rest_a", "rest_b") >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    a = a.filter((100 + percent) * F.col("rest_a") >= 2 * percent * F.col("n_a"))
+    enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b"))
     pairs = a.join(b, "shingle").filter("group_a <> group_b and n_a <= n_b").filter(enough)
     return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that the full sets confirm."""
     for side in ("a", "b"):
         named = sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}"))
         pairs = pairs.join(named, side)
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-    return pairs.filter(100 * F.col("shared") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
+    return pairs.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
     Two documents are linked if their sets of distinct five-word shingles have
-    a Jaccard similarity of at least 0.85; ASCII letter case is ignored, and a
+    a Jaccard similarity of at least ``percent`` / 100; ASCII letter case is ignored, and a
     text of one to four words is one shingle. Returns one row per input row
     that has an integer id: ``id``, ``n_shingles``, ``component_id`` (the smallest
     id reachable over links) and ``kept`` (whether that is the document itself).
     Null and empty texts have no shingles and no links. Rows that repeat an id
     count as one document for links.
     """
+    bands, rows = _bands(percent)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
     sketched = stored(
-        texts.mapInArrow(_sketch, "id long, n long, sum1 long, sum2 long, keys array<long>"), "near-sketches"
+        texts.mapInArrow(lambda batches: _sketch(batches, bands, rows), "id long, n long, sum1 long, sum2 long, keys array<long>"),
+        "near-sketches",
     )
     same = ["n", "sum1", "sum2"]
     firsts = stored(sketched.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first")), "near-firsts")
@@ -164,26 +176,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
     # A set much smaller than the other can't reach the similarity.
-    fits = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     pairs = stored(pairs.filter(fits).select("a", "b"), "near-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-wanted")
     compared = texts.join(few_sent(wanted), "id", "left_semi")
     sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
     # First each document is compared with its smallest partner. Most groups are
     # then whole, and only pairs from different ones are left to compare.
-    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "near-links")
+    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "near-links")
     groups = stored(components(nearest), "near-components")
     for side in ("a", "b"):
         named = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
         pairs = pairs.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
     apart = stored(pairs.filter("group_a <> group_b").select("a", "b"), "near-pairs-apart")
-    others = _links(apart, sets)
+    others = _links(apart, sets, percent)
     links = stored(nearest.union(others), "near-links")
     groups = stored(components(links), "near-components")
     unsettled = stored(_unsettled(banded, buckets, groups), "near-unsettled")
     compared = texts.join(few_sent(unsettled.select("id")), "id", "left_semi")
     sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
-    rest = _links(stored(_rare_pairs(sets.join(unsettled, "id")), "near-pairs-rare"), sets)
+    rest = _links(stored(_rare_pairs(sets.join(unsettled, "id"), percent), "near-pairs-rare"), sets, percent)
     groups = stored(components(links.union(rest)), "near-components")
     found = members.join(groups, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")
@@ -193,5 +205,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups over the whole table ``documents``."""
-    return near_duplicates(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    """Near-duplicate groups, 85 % alike or more, over the whole table ``documents``."""
+    return near_duplicates(table(spark, folder, "documents"), 85).withColumnRenamed("id", "doc_id")

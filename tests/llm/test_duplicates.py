@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from corpus_pipeline import drop_near_copies
 from postline.llm.components import components
 from postline.llm.exact_duplicates import exact_duplicates
 from postline.llm.near_duplicates import near_duplicates
@@ -15,14 +16,14 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected_components(rows):
+def expected_components(rows, percent=85):
     number = {}
     sets = {i: {number.setdefault(s, len(number)) for s in shingles(t)} for i, t in rows}
     links = []
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 links.append((a, b))
     group = {i: i for i in sets}
     changed = True
@@ -37,7 +38,7 @@ def expected_components(rows):
 
 def test_near_duplicates_equal_all_pairs(spark):
     rows = documents()
-    found = near_duplicates(frame(spark, rows)).collect()
+    found = near_duplicates(frame(spark, rows), 85).collect()
     assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected_components(rows)
     assert len(found) == len(rows)
 
@@ -62,13 +63,23 @@ def test_near_duplicates_within_a_large_template_family(spark):
     rows = template_family(200)
     want = expected_components(rows)
     assert 150 < sum(kept for *_, kept in want.values()) <= 200
-    found = near_duplicates(frame(spark, rows)).collect()
+    found = near_duplicates(frame(spark, rows), 85).collect()
     assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in found} == want
 
 
+def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
+    base = prose(11, 204)
+    near = [f"new{i}" if i in (20, 60, 100, 140) else word for i, word in enumerate(base)]
+    rows = [(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(prose(12, 204)))]
+    assert [group for _, group, _ in expected_components(rows).values()] == [1, 2, 3]
+    assert [group for _, group, _ in expected_components(rows, 80).values()] == [1, 1, 3]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
-    assert near_duplicates(frame(spark, [])).count() == 0
-    assert near_duplicates(frame(spark, [(None, "a b")])).count() == 0
+    assert near_duplicates(frame(spark, []), 85).count() == 0
+    assert near_duplicates(frame(spark, [(None, "a b")]), 85).count() == 0
 
 
 def test_components_of_chains_stars_and_loops(spark):
