@@ -9,6 +9,7 @@ element around those clusters is the article; its short lines belong to it too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -148,16 +149,27 @@ def main_text(html: str | None) -> str:
     chosen = (smooth > smooth.std()) & (sizes > 0)
     if not chosen.any():
         chosen = sizes > 0
-    inside: dict[int, float] = {}
-    for (text, _, _, holders), take in zip(lines, chosen.tolist(), strict=True):
-        if take:
-            for holder in holders:
-                inside[holder] = inside.get(holder, 0) + len(text)
-    # The article element with most content, or else the innermost element with nearly all.
-    articles = [h for h in inside if h in parser.articles]
-    total = sizes[chosen].sum()
-    holder = max(articles, key=lambda h: (inside[h], h)) if articles else max((h for h in inside if inside[h] >= 0.8 * total), default=0)
-    return "\n\n".join(text for text, _, _, holders in lines if text and (not holder or holder in holders))
+    inside, whole, links = Counter(), Counter(), Counter()
+    parents: dict[int, int] = {}
+    for (text, _, linked, holders), take in zip(lines, chosen.tolist(), strict=True):
+        parents.update(zip(holders, (0, *holders), strict=False))
+        for holder in holders:
+            inside[holder] += len(text) * take
+            whole[holder] += len(text)
+            links[holder] += min(linked, len(text))
+    articles = [h for h in whole if h in parser.articles]
+    if articles:
+        # The article element with most content, and those beside it that aren't mere links.
+        best = max(articles, key=lambda h: (inside[h], h))
+        kept = {h for h in articles if h == best or (parents[h] == parents[best] and 2 * links[h] < whole[h])}
+    else:
+        # The innermost element with all content, widened to titles, intros and short sections
+        # around it until the text that would be added is mostly links.
+        best = max((h for h in whole if inside[h] == sizes[chosen].sum()), default=0)
+        while (around := parents.get(best, 0)) and 2 * (links[around] - links[best]) <= whole[around] - whole[best]:
+            best = around
+        kept = {best} - {0}
+    return "\n\n".join(text for text, _, _, holders in lines if text and (not kept or kept.intersection(holders)))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
