@@ -72,11 +72,14 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.line[0].append(" ")
             return
-        skipped = tag in SKIPPED or (tag == "header" and not self.articles.intersection(self.holders))
+        within = not self.articles.isdisjoint(self.holders)
+        skipped = tag in SKIPPED or (tag == "header" and not within)
         if not skipped and attrs and tag not in ("html", "body", "article", "main"):
+            # An article's own header holds its title.
+            marks = MARKS - {"header"} if within else MARKS
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
-                    skipped |= any(part.lower() in MARKS for part in NAME_PART.findall(value))
+                    skipped |= any(part.lower() in marks for part in NAME_PART.findall(value))
                 skipped |= name == "hidden"
         self.open.append((tag, skipped))
         self.skipping += skipped

@@ -18,3 +18,9 @@ def test_short_parts_beside_the_body_stay(page):
     text = main_text(f"<html><body>{MENU}{page}</body></html>")
     assert "Title" in text and "Short intro" in text and text.count("The river") == 48
     assert "other page" not in text
+
+
+def test_an_articles_own_header_stays():
+    page = f'<div class="site-header">Site name</div><article><header class="entry-header"><h1>Title</h1></header>{LONG * 8}</article>'
+    text = main_text(f"<html><body>{page}</body></html>")
+    assert text.startswith("Title\n\nThe river") and "Site name" not in text
