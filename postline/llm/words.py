@@ -1,8 +1,9 @@
 """Word and word-sequence hashes of whole Arrow batches, computed with NumPy.
 
 A batch of texts is one byte buffer. Words are runs of bytes other than ASCII
-white space, and the hash of any run of bytes or words comes from prefix sums
-of a polynomial, so the cost per byte does not depend on window lengths.
+white space. Each byte of a word is multiplied with a random number for its place,
+so no two words are built to have one hash. The hash of a run of words comes from
+prefix sums of a polynomial, so its cost does not depend on the run's length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Texts are hashed in slices of about so many bytes, which bounds memory.
 SLICE_BYTES = 2_000_000
@@ -37,6 +37,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
+_PLACE_BITS = 12
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -54,6 +55,14 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
+def _places(count: int, seed: int) -> np.ndarray:
+    """One random odd number for each of ``count`` places."""
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(seed)) | np.uint64(1)
+
+
+_NEAR_PLACES = _places(1 << _PLACE_BITS, 0x9E3779B97F4A7C15)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes each; a longer text stands alone."""
     sizes = np.nan_to_num(np.asarray(pa.compute.binary_length(texts).fill_null(0)), nan=0)
@@ -99,10 +108,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash for each word."""
-        up, down = powers(_BYTE_BASE, len(self.raw) + 1)
+        begun = np.zeros(len(self.raw), dtype=np.int64)
+        begun[self.starts] = self.starts
+        place = np.arange(len(self.raw)) - np.maximum.accumulate(begun)
+        terms = _VALUES[self.fold_case][self.raw] * _NEAR_PLACES[place & ((1 << _PLACE_BITS) - 1)]
+        blocks = int((self.ends - self.starts).max(initial=0)) >> _PLACE_BITS
+        if blocks:
+            block = np.minimum(place >> _PLACE_BITS, blocks)
+            terms *= np.concatenate((np.ones(1, np.uint64), _places(blocks, 0xD6E8FEB86659FD93)))[block]
         sums = np.zeros(len(self.raw) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[self.fold_case][self.raw] * up[:-1], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        np.cumsum(terms, out=sums[1:])
+        return mix(sums[self.ends] - sums[self.starts])
 
     def runs(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """One 64-bit hash for each run of words ``begin`` to ``end`` (exclusive)."""
