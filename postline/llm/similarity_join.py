@@ -8,9 +8,12 @@ leaves of the tree are ruled out by one comparison, then pairs of points, and
 only what is left is compared on the full sets.
 
 The tree doesn't start at one root, where every leaf would meet every other.
-Its roots are cells: blocks of groups in which two documents agree entirely,
-content included. Two documents that are alike enough agree in some block, and
-unrelated ones that share a passage hardly ever do.
+Its roots are cells. First these are blocks of groups in which documents agree
+entirely, content included, as two documents that are alike enough do in some
+block. There each document is compared with one other, which joins most groups.
+Cells that then still hold several groups may hide further links. Their documents
+are put into new cells, one for each of their rarest shared shingles, so that a
+passage that very many documents share brings none of them together.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ MISSED = 1e-7
 BLOCK_SHINGLES = 3
 #: Coordinates of a point, and points of a leaf.
 GROUPS = 128
-LEAF = 16
+LEAF = 32
 #: Counts are kept in 16 bits; documents with more shingles are never ruled out.
 _MOST_COUNTED = (1 << 16) - 1
 
@@ -177,6 +180,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return alike.filter((100 + percent) * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _rare_cells(sets: DataFrame, percent: int) -> DataFrame:
+    """Cells of documents of different parts: the rarest shingles that they share.
+
+    ``sets`` has the columns ``id``, ``n``, ``part`` and ``shingles``. All shingles have one order, from
+    rare to common. Two documents that are alike share so many that the first one
+    they share has enough others after it in both, so they meet in its cell.
+    """
+    shingles = sets.select("id", "n", "part", F.explode("shingles").alias("cell"))
+    found = shingles.groupBy("cell").agg(F.count("*").alias("found"), F.min("part").alias("low"), F.max("part").alias("high"))
+    order = Window.partitionBy("id").orderBy(F.desc("found"), F.desc("cell"))
+    places = shingles.join(found.filter("low <> high"), "cell").withColumn("rest", F.row_number().over(order))
+    return places.filter(100 * F.col("rest") >= percent * F.col("n")).select("cell", "id", "part")
+
+
 def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different parts that share a cell and that the tree can't rule out.
 
@@ -245,7 +262,8 @@ def similarity_join(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     groups = stored(components(links), "join-groups")
     parted = shared.join(groups, F.col("id") == F.col("node"), "left").select("cell", "id", F.coalesce("component", "id").alias("part"))
     several = parted.groupBy("cell").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-    open_members = stored(parted.join(several, "cell", "left_semi"), "join-open")
+    apart = stored(parted.join(several, "cell", "left_semi").select("id", "part").distinct(), "join-apart")
+    open_members = stored(_rare_cells(sets.join(apart, "id"), percent), "join-open")
     pairs = stored(_tree_pairs(open_members, sets, percent), "join-pairs")
     groups = stored(components(links.union(_links(pairs, sets, percent))), "join-groups")
     found = members.join(groups, F.col("first") == F.col("node"), "left")
