@@ -15,8 +15,10 @@ from postline.llm.worker import kept
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded words that came up again are kept for reuse up to this many, then
 #: forgotten together; words seen once wait in a smaller store of their own.
-MOST_WORDS = 500_000
-MOST_NEW_WORDS = 200_000
+#: Longer words than ``LONGEST_KEPT`` are never kept, so both take about 60 MB at most.
+MOST_WORDS = 150_000
+MOST_NEW_WORDS = 100_000
+LONGEST_KEPT = 40
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -57,7 +59,8 @@ class WordEncoder(dict):
     def _word(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
         lowered = stem[:1].lower() + stem[1:]
-        if len(lowered) == len(stem) and (stem != word or lowered != stem) and stem.isalpha():
+        # Some capitals lower to a letter and a mark, which may join the punctuation.
+        if len(lowered) == len(stem) and (stem != word or lowered != stem) and stem.isalpha() and stem.lower().isalpha():
             return self[lowered] + (self[word[len(stem) :]] if stem != word else b"")
         if stem == word and stem.isalpha() and stem == stem.lower() and unicodedata.is_normalized("NFC", stem):
             shown = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self._shown)
@@ -74,6 +77,8 @@ class WordEncoder(dict):
             self[word] = ids
             return ids
         ids = self._word(word)
+        if len(word) > LONGEST_KEPT:
+            return ids
         if len(self._new) >= MOST_NEW_WORDS:
             self._new.clear()
         self._new[word] = ids

@@ -36,8 +36,10 @@ TELLING = 4
 PART = 20
 #: Kernel values below this are taken as 0: nearly all words are near no landmark.
 NEAR = 0.3
-#: Words are remembered up to this many, then forgotten together.
-MOST_WORDS = 500_000
+#: Words are remembered up to this many, then forgotten together; longer ones than
+#: ``LONGEST_KEPT`` aren't kept, so a worker holds some 60 MB at most.
+MOST_WORDS = 150_000
+LONGEST_KEPT = 40
 SPELLED = re.compile(r"(?<!\w)(?:\w[\W_]{1,2}){3,}\w(?!\w)")
 INNER = re.compile(r"[\W_]+")
 
@@ -152,7 +154,7 @@ class _Describer:
         for begin in range(0, len(texts), 64):
             each = [words_of(text) for text in texts[begin : begin + 64]]
             new = [w for w in set().union(*each) if w not in self.seen]
-            if len(self.seen) + len(new) > MOST_WORDS:
+            if max(len(self.seen), self.rows) + len(new) > MOST_WORDS:
                 self._forget()
                 new = list(set().union(*each))
             self._learn(new)
@@ -160,6 +162,9 @@ class _Describer:
                 rows = list(filter(None, map(self.seen.__getitem__, words)))
                 if rows:
                     out[i] = self.near[rows].max(axis=0)
+            for word in new:
+                if len(word) > LONGEST_KEPT:
+                    del self.seen[word]
         return out
 
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -93,3 +94,13 @@ def test_forgotten_words_are_encoded_alike(monkeypatch):
     monkeypatch.setattr(tokens, "MOST_WORDS", 3)
     monkeypatch.setattr(tokens, "MOST_NEW_WORDS", 4)
     assert tokens.WordEncoder(tokens.vocabulary_path()).encode(text) == whole
+
+
+def test_words_of_any_letters_are_encoded_as_the_tokenizer_does():
+    plain, encoder = Tokenizer.from_file(tokens.vocabulary_path()), tokens.WordEncoder(tokens.vocabulary_path())
+    pick = random.Random(8)
+    letters = [chr(c) for c in range(33, 0x600) if chr(c).isprintable() and not chr(c).isspace()] + list("İıßẞǅŉ漢字한😀")
+    words = ["".join(pick.choice(letters) for _ in range(pick.randrange(1, 6))) + pick.choice(["", ".", ",", "!?", "'s"]) for _ in range(20000)]
+    words += ["ALİ.", "ALİ,", "İ", "Straße.", "x" * 5000]
+    wrong = [w for w in words if encoder.encode(w) != np.array(plain.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes()]
+    assert wrong == []
