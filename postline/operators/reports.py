@@ -282,24 +282,6 @@ def author_profiles(posts: DataFrame) -> DataFrame:
     return out.select("user_id", "_p.*", "posts", "_order")
 
 
-def merge_profiles(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch's profiles into the current ones by ``user_id``.
-
-    The newer record wins whichever batch it came in, so an older record never
-    overwrites a newer one and batches may be merged in any order. Post counts
-    add up, so batches must not split the copies of one record (cutting them
-    by broker time or offset range guarantees that).
-    """
-    both = batch if current is None else current.unionByName(batch)
-    latest = F.struct("name", "followers_count", "friends_count", "last_seen")
-    merged = both.groupBy("user_id").agg(
-        F.max_by(latest, F.col("_order")).alias("_p"),
-        F.max("_order").alias("_order"),
-        F.sum("posts").alias("posts"),
-    )
-    return merged.select("user_id", "_p.*", "posts", "_order")
-
-
 def term_mentions_per_day(matches: DataFrame, terms: Sequence[tuple[int, str]]) -> DataFrame:
     """Records per (term_id, UTC day) from one row per (record, matched term)."""
     spark = matches.sparkSession

@@ -10,11 +10,13 @@ and the DataFrame they return reads that output back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postline.operators import messages as M
+from postline.schema import RECORD_KEY
 from postline.sources import catalog, store
 from postline.sources.topic import read_topic_archive
 
@@ -33,8 +35,14 @@ def unique_table_name(base: str = "posts") -> str:
 
 
 def clean_posts(records: DataFrame) -> DataFrame:
-    """The seven stored columns of every distinct valid post, emoji removed."""
-    return M.posts_only(M.valid_posts(records))
+    """The seven stored columns of every distinct record that the ingest keeps, emoji removed."""
+    return M.posts_only(kept_posts(records))
+
+
+def kept_posts(records: DataFrame, keep: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Every distinct record that the ingest keeps, with the columns ``keep``; feed notices are no posts."""
+    classified = M.classify_records(records, keep=keep, with_value=False, with_fields=True)
+    return M.strip_emoji(M.dedupe_records(classified).where(F.col("outcome") == "kept"))
 
 
 class IngestCounts:

@@ -173,18 +173,6 @@ def most_retweeted_posts(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return M.strip_emoji(top).select(*RECORD_KEY, "rank", "text", "name", "retweet_count")
 
 
-def author_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profiles merged batch by batch: records are cut into two batches by broker time."""
-    records = topic_records(spark, folder)
-    keep = [*RECORD_KEY, "broker_ts"]
-    cut = records.agg(F.percentile_approx("broker_ts", 0.5).alias("c")).first()["c"]
-    current = None
-    for part in (records.where(F.col("broker_ts") > F.lit(cut)), records.where(F.col("broker_ts") <= F.lit(cut))):
-        batch = M.valid_posts(part, keep=keep, extra=R.AUTHOR_ID)
-        current = R.merge_profiles(current, R.author_profiles(batch))
-    return current.drop("_order")
-
-
 def approx_distinct_authors_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors (user.id) per UTC day of arrival, within about 2% relative error."""
     posts = M.parsed_posts(topic_records(spark, folder), keep=["broker_ts"], extra=R.AUTHOR_ID)

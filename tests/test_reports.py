@@ -8,6 +8,8 @@ from postline.operators import messages as M
 from postline.operators import reports as R
 from postline.plans import legacy as LP
 from postline.plans import reports as RP
+from postline.plans.archive import ProfileStore
+from postline.plans.ingest import topic_records
 from postline.schema import POST_COLUMNS, RECORD_KEY
 from tests import oracles
 
@@ -83,14 +85,17 @@ def test_heavy_hitters_and_profiles_match_plain_python(spark, small_posts):
         assert p["posts"] == per_user[uid]
 
 
-def test_merging_batches_in_any_order_gives_same_profiles(spark, small_posts):
+def test_merging_batches_in_any_order_gives_same_profiles(spark, small, small_posts, tmp_path):
     _, posts = small_posts
     whole = {tuple(r) for r in R.author_profiles(posts).drop("_order").collect()}
-    a = posts.where("kafka_partition % 2 = 0")
-    b = posts.where("kafka_partition % 2 = 1")
-    for first, second in ((a, b), (b, a)):
-        merged = R.merge_profiles(R.author_profiles(first), R.author_profiles(second))
-        assert {tuple(r) for r in merged.drop("_order").collect()} == whole
+    records = topic_records(spark, small)
+    a = records.where("kafka_partition % 2 = 0")
+    b = records.where("kafka_partition % 2 = 1 or kafka_offset % 3 = 0")
+    for name, batches in (("ab", (a, b, a)), ("ba", (b, a))):
+        profiles = ProfileStore(spark, str(tmp_path / name))
+        for number, batch in enumerate(batches):
+            profiles.merge(batch, number)
+        assert {tuple(r) for r in profiles.table.rows().collect()} == whole
 
 
 def test_rankings_and_counts(spark, small_posts):
