@@ -40,81 +40,94 @@ MARKS = frozenset(
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related replies responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say a marked header belongs to the article.
+OWN = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS, _ROWS = frozenset(["td", "th"]), frozenset("table tbody tfoot thead".split())
+#: What the start of an element ends when its end tag is left out, and how far out that reaches.
+IMPLIED = {
+    "li": (frozenset(["li"]), BLOCKS - {"li", "div", "p", "address"}),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "td": (_CELLS, _ROWS | {"tr"}),
+    "th": (_CELLS, _ROWS | {"tr"}),
+    "tr": (frozenset(["tr"]), _ROWS),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+}
 NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 SIGMA, RADIUS = 1.0, 2
 
 
 class _Lines(HTMLParser):
-    """Lines as [text parts, tags, link characters, holders around it]."""
+    """Lines as [text parts, tags, link characters, innermost holder]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
+        self.opened: Counter[str] = Counter()
         self.skipping = 0
-        self.links = 0
-        self.holders: list[int] = []
+        self.holders: list[int] = [0]
+        #: The holder around each holder. Inner ones have higher numbers.
+        self.parents: list[int] = [0]
         self.articles: set[int] = set()
-        self.count = 0
         self.lines: list[list] = []
         self.fresh()
 
     def fresh(self) -> None:
-        self.line = [[], 0, 0, tuple(self.holders)]
+        self.line = [[], 0, 0, self.holders[-1]]
         self.lines.append(self.line)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
-            if tag == "p":
-                self.close_paragraph()
+            self.close_implied(tag)
             self.fresh()
         self.line[1] += 1
         if tag in VOID:
             if tag == "br":
                 self.line[0].append(" ")
             return
-        within = not self.articles.isdisjoint(self.holders)
+        within = any(self.opened[t] for t in ARTICLES)
         skipped = tag in SKIPPED or (tag == "header" and not within)
         if not skipped and attrs and tag not in ("html", "body", "article", "main"):
-            # An article's own header holds its title.
-            marks = MARKS - {"header"} if within else MARKS
-            for name, value in attrs:
-                if name in ("class", "id", "role") and value:
-                    skipped |= any(part.lower() in marks for part in NAME_PART.findall(value))
-                skipped |= name == "hidden"
+            skipped = any(name == "hidden" or (value and _is_mark(tag, name, value, within)) for name, value in attrs)
         self.open.append((tag, skipped))
+        self.opened[tag] += 1
         self.skipping += skipped
-        self.links += tag == "a"
         if tag in HOLDERS:
-            self.count += 1
-            self.holders.append(self.count)
+            self.parents.append(self.holders[-1])
+            self.holders.append(len(self.parents) - 1)
             if tag in ARTICLES:
-                self.articles.add(self.count)
-            self.line[3] = tuple(self.holders)
+                self.articles.add(self.holders[-1])
+            self.line[3] = self.holders[-1]
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Outside XML, ``<![...`` is a comment up to the next ``>``, whatever it says."""
         return self.parse_bogus_comment(i)
 
-    def close_paragraph(self) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            tag = self.open[at][0]
-            if tag == "p":
-                return self.pop(at)
-            if tag in BLOCKS:
-                return None
-        return None
+    def close_implied(self, tag: str) -> None:
+        """End the elements that the start of ``tag`` ends without an end tag."""
+        ended, bounds = IMPLIED.get(tag, (frozenset(), BLOCKS))
+        for names, stops in ((frozenset(["p"]), BLOCKS), (ended, bounds)):
+            if not any(self.opened[name] for name in names):
+                continue
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in names:
+                    self.pop(at)
+                    break
+                if self.open[at][0] in stops:
+                    break
 
     def pop(self, at: int) -> None:
         for tag, skipped in self.open[at:]:
             self.skipping -= skipped
-            self.links -= tag == "a"
+            self.opened[tag] -= 1
             if tag in HOLDERS:
                 self.holders.pop()
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         self.line[1] += 1
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.opened[tag] else ():
             if self.open[at][0] == tag:
                 self.pop(at)
                 break
@@ -127,10 +140,25 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.line[0].append(data)
-            if self.links:
+            if self.opened["a"]:
                 self.line[2] += len(data)
 
 
+def _is_mark(tag: str, name: str, value: str, within: bool) -> bool:
+    """Whether an attribute marks an element as page furniture."""
+    if name not in ("class", "id", "role"):
+        return False
+    if within and name == "id" and (tag in HEADINGS or tag == "section"):
+        # Site generators make these ids from the words of headings.
+        return tag not in HEADINGS and value.lower() in MARKS
+    for part in value.split():
+        words = {word.lower() for word in NAME_PART.findall(part)}
+        # An article's own header holds its title.
+        if words & (MARKS - {"header"} if within or words & OWN else MARKS):
+            return True
+    return False
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; "" if the page has none."""
     if not html:
@@ -139,9 +167,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     lines = []
-    for parts, tags, linked, holders in parser.lines:
+    for parts, tags, linked, holder in parser.lines:
         text = " ".join("".join(parts).split())
-        lines.append((text, tags, linked, holders))
+        lines.append((text, tags, linked, holder))
     sizes = np.array([len(t) for t, *_ in lines], dtype=float)
     if not sizes.any():
         return ""
@@ -152,15 +180,16 @@ def main_text(html: str | None) -> str:
     chosen = (smooth > smooth.std()) & (sizes > 0)
     if not chosen.any():
         chosen = sizes > 0
-    inside, whole, links = Counter(), Counter(), Counter()
-    parents: dict[int, int] = {}
-    for (text, _, linked, holders), take in zip(lines, chosen.tolist(), strict=True):
-        parents.update(zip(holders, (0, *holders), strict=False))
-        for holder in holders:
-            inside[holder] += len(text) * take
-            whole[holder] += len(text)
-            links[holder] += min(linked, len(text))
-    articles = [h for h in whole if h in parser.articles]
+    parents = parser.parents
+    inside, whole, links = ([0] * len(parents) for _ in range(3))
+    for (text, _, linked, holder), take in zip(lines, chosen.tolist(), strict=True):
+        inside[holder] += len(text) * take
+        whole[holder] += len(text)
+        links[holder] += min(linked, len(text))
+    for holder in range(len(parents) - 1, 0, -1):
+        for counts in (inside, whole, links):
+            counts[parents[holder]] += counts[holder]
+    articles = sorted(parser.articles)
     if articles:
         # The article element with most content, and those beside it that aren't mere links.
         best = max(articles, key=lambda h: (inside[h], h))
@@ -168,11 +197,14 @@ def main_text(html: str | None) -> str:
     else:
         # The innermost element with all content, widened to titles, intros and short sections
         # around it until the text that would be added is mostly links.
-        best = max((h for h in whole if inside[h] == sizes[chosen].sum()), default=0)
-        while (around := parents.get(best, 0)) and 2 * (links[around] - links[best]) <= whole[around] - whole[best]:
+        best = max(h for h in range(len(parents)) if inside[h] == inside[0])
+        while (around := parents[best]) and 2 * (links[around] - links[best]) <= whole[around] - whole[best]:
             best = around
-        kept = {best} - {0}
-    return "\n\n".join(text for text, _, _, holders in lines if text and (not kept or kept.intersection(holders)))
+        kept = {best}
+    for holder in range(1, len(parents)):
+        if parents[holder] in kept:
+            kept.add(holder)
+    return "\n\n".join(text for text, _, _, holder in lines if text and holder in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

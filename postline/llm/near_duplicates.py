@@ -75,14 +75,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = batch.column(0), batch.column(1)
         for begin, end in sketches.set_slices(texts):
             shingles, first = sketches.shingle_sets(texts.slice(begin, end - begin), SHINGLE_WORDS)
-            # Half a hash is enough to match the shingles of two documents: two sets of a
-            # thousand each count one too many once in four thousand pairs.
-            short = (shingles >> np.uint64(sketches.SHINGLE_BITS - 32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.slice(begin, end - begin),
                     pa.array(np.diff(first).astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(short)),
+                    pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64))),
                 ],
                 ["id", "n", "shingles"],
             )
@@ -180,7 +177,7 @@ def near_duplicates(docs: DataFrame, percent: int, id_col: str = "doc_id", text_
     pairs = stored(pairs.filter(fits).select("a", "b"), "near-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-wanted")
     compared = texts.join(few_sent(wanted), "id", "left_semi")
-    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
+    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<long>"), "near-sets")
     # First each document is compared with its smallest partner. Most groups are
     # then whole, and only pairs from different ones are left to compare.
     nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "near-links")
@@ -194,7 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int, id_col: str = "doc_id", text_
     groups = stored(components(links), "near-components")
     unsettled = stored(_unsettled(banded, buckets, groups), "near-unsettled")
     compared = texts.join(few_sent(unsettled.select("id")), "id", "left_semi")
-    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<int>"), "near-sets")
+    sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<long>"), "near-sets")
     rest = _links(stored(_rare_pairs(sets.join(unsettled, "id"), percent), "near-pairs-rare"), sets, percent)
     groups = stored(components(links.union(rest)), "near-components")
     found = members.join(groups, F.col("first") == F.col("node"), "left")

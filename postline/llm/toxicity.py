@@ -149,10 +149,10 @@ class _Describer:
             row = self.near[self.seen[word]]
             np.maximum(row, values[i], out=row)
 
-    def describe(self, texts: list[str | None]) -> np.ndarray:
+    def describe(self, texts: pa.Array) -> np.ndarray:
         out = np.zeros((len(texts), len(self.landmarks.words)), dtype=np.float32)
         for begin in range(0, len(texts), 64):
-            each = [words_of(text) for text in texts[begin : begin + 64]]
+            each = [words_of(text) for text in texts.slice(begin, 64).to_pylist()]
             new = [w for w in set().union(*each) if w not in self.seen]
             if max(len(self.seen), self.rows) + len(new) > MOST_WORDS:
                 self._forget()
@@ -239,7 +239,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describer = _Describer.of(landmarks.words)
         for batch in batches:
-            described = describer.describe(batch.column(0).to_pylist())
+            described = describer.describe(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array(list(described), pa.list_(pa.float32())), batch.column(1)], ["vector", "label"])
 
     rows_ = sample.mapInArrow(vectors, "vector array<float>, label int").toPandas()
@@ -266,7 +266,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: list[str]
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describer = _Describer.of(model.landmarks) if model.landmarks else None
         for batch in batches:
-            texts = batch.column(at).to_pylist()
+            texts = batch.column(at)
             margin = describer.describe(texts) @ model.weights + model.bias if describer else np.full(len(texts), model.bias)
             scores = pa.array(1 / (1 + np.exp(-np.clip(margin, -50, 50))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], scores], [*batch.schema.names[:width], "score"])
