@@ -13,6 +13,7 @@ text plus ``topic``, ``kafka_partition``, ``kafka_offset``, ``broker_ts`` and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,15 @@ def publish_topic(df: DataFrame, fmt: str, target: str, topic: str | None = None
         records.write.mode("append").parquet(target)
     else:
         raise ValueError(f"unknown topic format {fmt!r}")
+
+
+def kafka_sender(servers: str, topic: str) -> Callable[[DataFrame, str], None]:
+    """A ``send`` for ``publish_stream`` that writes each micro-batch to a Kafka topic.
+
+    Kafka may get a micro-batch twice after a failure, with the same keys.
+    """
+
+    def send(records: DataFrame, _batch_path: str) -> None:
+        publish_topic(records, "kafka", servers, topic)
+
+    return send
