@@ -26,7 +26,7 @@ LEAST = 30
 COVERED_PERCENT = 80
 SCORE_UNIT = 2_000_000
 MOST_RANKED = 2000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 5_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,7 +81,9 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges, text = text_edges(batch.column(1).slice(begin, end - begin))
             rows = pa.table({"lang": langs.slice(begin, end - begin).take(pa.array(text)), "edge": edges})
             counted = rows.group_by(["lang", "edge"], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns(["lang", "edge", "f"]).combine_chunks().to_batches()
+            # In order, neighbours begin alike, so they compress better and are sorted faster later.
+            counted = counted.rename_columns(["lang", "edge", "f"]).sort_by("edge")
+            yield from counted.combine_chunks().to_batches()
 
 
 def node_flows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
