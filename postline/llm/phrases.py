@@ -26,7 +26,9 @@ LEAST = 30
 COVERED_PERCENT = 80
 SCORE_UNIT = 2_000_000
 MOST_RANKED = 2000
-SLICE_BYTES = 5_000_000
+SLICE_BYTES = 2_000_000
+#: Strings copied at a time.
+COPIED = 50_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -41,9 +43,13 @@ def _spans(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
     """The strings ``raw[begin:end]``, which may overlap."""
     size = end - begin
     offsets = np.concatenate(([0], np.cumsum(size)))
-    at = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], size)
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw[at])]
-    return pa.StringArray.from_buffers(len(size), buffers[1], buffers[2])
+    out = np.empty(offsets[-1], dtype=np.uint8)
+    # In parts, as the places of all bytes would take many times the room of the bytes.
+    for first in range(0, len(size), COPIED):
+        part = slice(first, first + COPIED)
+        low, high = offsets[first], offsets[min(first + COPIED, len(size))]
+        out[low:high] = raw[np.arange(low, high) + np.repeat(begin[part] - offsets[:-1][part], size[part])]
+    return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out))
 
 
 def text_edges(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
