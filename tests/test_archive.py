@@ -153,3 +153,17 @@ def test_late_counts_and_progress_survive_restarts_and_copies(spark, tmp_path):
     assert [p[0] for p in progress] == [0, 1, 2]
     assert sum(p[2] for p in progress) == 48 and sum(p[3] for p in progress) == 12
     assert sum(p[1] for p in progress) == sum(records.where(p).count() for p in ("kafka_offset > 15", "kafka_offset <= 20", "kafka_offset % 2 = 0"))
+
+
+def test_only_embedded_posts_make_a_retweet(spark):
+    embeds = [{"id": 1}, {}, None, "RT", 7, [1]]
+    messages = [post(i, retweeted_status=embeds[i % 6]) if i % 7 else post(i, text="RT @ann") for i in range(150)] + ["no json"]
+    records = topic(spark, messages)
+    want = {}
+    for i, m in enumerate(messages[:-1]):
+        day = want.setdefault((START + datetime.timedelta(minutes=10 * i)).date(), [0, 0])
+        day[0] += 1
+        day[1] += isinstance(m.get("retweeted_status"), dict)
+    found = A.retweet_share(records.union(records.limit(20))).collect()
+    assert {r.day: [r.posts, r.retweets] for r in found} == want
+    assert all(r.retweet_share == r.retweets / r.posts for r in found)
