@@ -56,12 +56,23 @@ def _window(words: Column, start: Column, size: int) -> Column:
     return F.array_join(F.slice(words, start + 1, size), " ")
 
 
-def _near_hits(words: Column, hits: Column, short: list[int]) -> Column:
+def _steps(hits: Column) -> Column:
+    """The powers of two below the number of ``hits``, falling: the strides of a binary search."""
+    return F.filter(F.array(*[F.lit(1 << k) for k in range(30, -1, -1)]), lambda stride: stride < F.size(hits))
+
+
+def _found(value: Column, hits: Column, steps: Column) -> Column:
+    """Whether ``value`` is in the sorted array ``hits``, in time that grows with the logarithm of its size."""
+    last = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(hits, at + step) <= value, at + step).otherwise(at))
+    return F.get(hits, last) == value
+
+
+def _near_hits(words: Column, hits: Column, steps: Column, short: list[int]) -> Column:
     """Start, length and words of each window that holds a shared fingerprint."""
 
     def of(size: int, gram: int) -> Column:
         span = size - gram + 1
-        marked = F.transform(_grams(words, gram), lambda g: F.array_contains(hits, g))
+        marked = F.transform(_grams(words, gram), lambda g: _found(g, hits, steps))
         starts = _bind(
             marked,
             lambda m: F.filter(_positions(m, span), lambda i: F.greatest(*[F.get(m, i + j) for j in range(span)], F.lit(False))),
@@ -74,7 +85,12 @@ def _near_hits(words: Column, hits: Column, short: list[int]) -> Column:
 
 
 def contaminated_words(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    least_words: int = 1,
 ) -> DataFrame:
     """How many words of each document lie in passages of benchmark items.
 
@@ -82,10 +98,11 @@ def contaminated_words(
     words. Returns one row per document with an integer id: ``id``, ``n_words``,
     ``n_hit`` (words inside any passage) and ``items`` (ids of items with a
     passage in the document, sorted as strings). Null and empty texts have no
-    words and match nothing; items with a null id are ignored.
+    words and match nothing; items with a null id or fewer than ``least_words``
+    words are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), benchmark_words(F.col("text")).alias("words"))
-    items = stored(items.filter("item is not null and size(words) > 0"), "benchmark-items")
+    items = stored(items.filter(F.col("item").isNotNull() & (F.size("words") >= max(least_words, 1))), "benchmark-items")
     length = F.size("words")
     # At most nine lengths, whatever the number of items.
     short = sorted(r[0] for r in items.filter(length < WINDOW).select(length).distinct().collect())
@@ -105,8 +122,9 @@ def contaminated_words(
     marked = marked.join(known, "print", "left").filter("known or print is null")
     found = stored(marked.groupBy("id").agg(F.max("n").alias("n_words"), F.collect_set("print").alias("hits")), "benchmark-hits")
 
-    near = texts.join(found.filter("size(hits) > 0").select("id", "hits"), "id")
-    near = near.select("id", F.inline(_bind(benchmark_words(F.col("text")), lambda w: _near_hits(w, F.col("hits"), short))))
+    near = texts.join(found.filter("size(hits) > 0").select("id", F.array_sort("hits").alias("hits"), _steps(F.col("hits")).alias("steps")), "id")
+    places = _bind(benchmark_words(F.col("text")), lambda w: _near_hits(w, F.col("hits"), F.col("steps"), short))
+    near = near.select("id", F.inline(places))
     windows = items.select(
         "item",
         F.explode(
@@ -115,15 +133,21 @@ def contaminated_words(
             )
         ).alias("window"),
     )
-    windows = stored(windows.groupBy("window").agg(F.collect_set("item").alias("items")), "benchmark-windows")
+    windows = windows.groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    # Windows of the same items share one key, so that a hit carries the key and not a long list.
+    windows = stored(windows.withColumn("owners", F.sha2(F.to_json("items").cast("binary"), 256)), "benchmark-windows")
+    owners = windows.groupBy("owners").agg(F.first("items").alias("items"))
     covered = F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1))
     passages = (
-        near.join(windows, "window")
+        near.join(windows.select("window", "owners"), "window")
         .groupBy("id")
-        .agg(F.collect_set(F.struct("start", "size")).alias("places"), F.collect_set("items").alias("items"))
-        .select("id", F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+        .agg(F.collect_set(F.struct("start", "size")).alias("places"), F.collect_set("owners").alias("owners"))
+        .select("id", F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"), "owners")
     )
-    return found.join(passages, "id", "left").select(
+    passages = stored(passages, "benchmark-passages")
+    named = passages.select("id", F.explode("owners").alias("owners")).join(owners, "owners").groupBy("id").agg(F.collect_set("items").alias("items"))
+    named = named.select("id", F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+    return found.join(passages.select("id", "n_hit"), "id", "left").join(named, "id", "left").select(
         "id",
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
