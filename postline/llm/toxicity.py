@@ -250,14 +250,16 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     return Model(landmarks.words, whiten @ weights, bias)
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns in ``keep``, all by default, and ``score``: how likely each text is toxic.
+def score(
+    docs: DataFrame, model: Model, text_col: str = "text", keep: list[str] | None = None, out: str = "score"
+) -> DataFrame:
+    """The columns in ``keep``, all by default, and ``out``: how likely each text is toxic.
 
     The score goes from 0 to 1 and depends on the whole text. Null and empty texts
     have no words and get the score of a text without any telling word. A column
-    of ``docs`` that is named ``score`` is replaced.
+    of ``docs`` that is named like ``out`` is replaced.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c != "score"]
+    keep = [c for c in (docs.columns if keep is None else keep) if c != out]
     text = F.col(text_col).cast("string")
     rows = docs.select(*keep, text.alias("text to score")) if text_col not in keep else docs.select(*keep)
     at = rows.columns.index(text_col) if text_col in keep else len(keep)
@@ -269,9 +271,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: list[str]
             texts = batch.column(at)
             margin = describer.describe(texts) @ model.weights + model.bias if describer else np.full(len(texts), model.bias)
             scores = pa.array(1 / (1 + np.exp(-np.clip(margin, -50, 50))), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:width], scores], [*batch.schema.names[:width], "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], scores], [*batch.schema.names[:width], out])
 
-    return rows.mapInArrow(rate, rows.select(*rows.columns[:width], F.lit(0.0).alias("score")).schema)
+    return rows.mapInArrow(rate, rows.select(*rows.columns[:width], F.lit(0.0).alias(out)).schema)
 
 
 def held_out(doc_id: Column) -> Column:
