@@ -3,6 +3,11 @@
 Each stage takes the documents that the stage before it kept, as a written
 table, and returns those that stay. The last stage returns the pieces of all
 remaining documents with their places in the training sequences.
+
+Documents with a null or empty text are equal to each other, so one of them
+stays. Of rows that repeat a ``doc_id``, either all stay or none. Rows without a
+``doc_id`` can't be named as copies and pass the filters. An empty table gives
+an empty one, and further columns of the documents are kept up to packing.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model of the corpus's labels doesn't reject."""
-    return score(docs, document_model(spark, sf_dir)).filter("score < 0.5").drop("score")
+    rated = score(docs, document_model(spark, sf_dir), out="toxic by the model")
+    return rated.filter(F.col("toxic by the model") < 0.5).drop("toxic by the model")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +46,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the table ``benchmark``."""
-    return _without(docs, contaminated_words(docs, table(spark, sf_dir, "benchmark")).filter(F.col("n_hit") > 0))
+    """Documents that hold no passage of the table ``benchmark``.
+
+    Items of fewer than five words are everyday phrases and reject no document.
+    """
+    found = contaminated_words(docs, table(spark, sf_dir, "benchmark"), least_words=5)
+    return _without(docs, found.filter(F.col("n_hit") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
