@@ -28,33 +28,26 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     SHA-256 of the normalised text in lower-case hex. Without ``all_digests`` the
     digest is null for texts whose length and beginning no other text shares,
     and their full content is never hashed. Null and empty texts are equal.
-    Rows that repeat an id and a text are all kept or all dropped.
+    Rows that repeat an id and a text are all kept or all dropped. Rows that
+    repeat an id with different texts each belong to the group of their own text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), normalised(F.col(text_col)).alias("text")).filter("id is not null")
     digest = F.sha2(F.col("text").cast("binary"), 256)
-    keys = rows.select(
-        "id",
-        F.length("text").alias("chars"),
-        F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"),
-        (digest if all_digests else F.lit(None).cast("string")).alias("digest"),
-    )
-    keys = stored(keys, "exact-keys")
+    start = [F.length("text").alias("chars"), F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix")]
+    keys = stored(rows.select("id", *start, (digest if all_digests else F.lit(None).cast("string")).alias("digest")), "exact-keys")
     begins = keys.groupBy("chars", "prefix").agg(F.count("*").alias("rows"))
     # Lengths that one text has alone drop out here with their beginnings.
     shared = stored(begins.filter("rows > 1").select("chars", "prefix"), "exact-shared")
-    if all_digests:
-        alike = keys.join(shared, ["chars", "prefix"], "left_semi").select("id", "digest")
-    else:
-        alike = keys.join(shared, ["chars", "prefix"], "left_semi").select("id").distinct()
-        alike = stored(rows.join(alike, "id", "left_semi").select("id", digest.alias("digest")), "exact-digests")
-        keys = keys.drop("digest").join(alike.distinct(), "id", "left")
-    groups = stored(
-        alike.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1"), "exact-groups"
-    )
-    keep = F.coalesce("first", "id")
-    return keys.join(groups, "digest", "left").select(
-        "id", keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"), (keep == F.col("id")).alias("kept"), "digest"
-    )
+    alone = keys.join(shared, ["chars", "prefix"], "left_anti")
+    alike = keys.join(shared, ["chars", "prefix"], "left_semi").select("id", "digest")
+    if not all_digests:
+        read = rows.join(alike.select("id").distinct(), "id", "left_semi").select("id", *start, digest.alias("digest"))
+        alike = stored(read.join(shared, ["chars", "prefix"], "left_semi").select("id", "digest"), "exact-digests")
+    groups = stored(alike.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("size")), "exact-groups")
+    same = F.col("first") == F.col("id")
+    grouped = alike.join(groups, "digest").select("id", F.col("first").alias("keep_id"), F.col("size").alias("group_size"), same.alias("kept"), "digest")
+    single = alone.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
+    return grouped.union(single)
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,11 @@ def test_exact_duplicates_equal_a_dictionary(spark):
             if all_digests or len(group) > 1:
                 assert r.digest == hashlib.sha256(normal[r.id].encode()).hexdigest()
     assert exact_duplicates(frame(spark, [])).count() == 0
+
+
+def test_exact_duplicates_of_rows_that_repeat_an_id(spark):
+    start = "the same beginning of both texts, longer than what is hashed first: "
+    rows = [(1, "one"), (1, start + "a"), (1, start + "b"), (2, start + "b"), (2, "one"), (2, "other"), (None, "one")]
+    for all_digests in (True, False):
+        found = exact_duplicates(frame(spark, rows), all_digests=all_digests).collect()
+        assert sorted((r.id, r.keep_id, r.group_size) for r in found) == [(1, 1, 1), (1, 1, 2), (1, 1, 2), (2, 1, 2), (2, 1, 2), (2, 2, 1)]

@@ -81,3 +81,18 @@ def test_pipeline_keeps_clean_documents(spark, small, tmp_path):
         assert 0.5 * before < docs.count() <= before
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_stages_take_odd_and_empty_tables(spark, small):
+    odd = spark.createDataFrame(
+        [(1, None, 0.5), (2, "", 0.5), (3, "one", None), (3, "one", 1.0), (None, "one", 1.0), (5, "word " * 9000, 2.0)],
+        "doc_id long, text string, score double",
+    )
+    left = {"drop_toxic": 6, "drop_copies": 5, "drop_near_copies": 6, "drop_contaminated": 6}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd, small)
+        assert kept.columns == odd.columns
+        assert kept.count() == left[stage.__name__]
+        assert stage(spark, odd.limit(0), small).count() == 0
+    assert corpus_pipeline.pack(spark, odd, small).agg({"length": "sum"}).first()[0] > 9000
+    assert corpus_pipeline.pack(spark, odd.limit(0), small).count() == 0
