@@ -76,9 +76,8 @@ def to_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records whose message text matches an active tracked term."""
-    terms = [t for _, t in _terms(spark, folder)]
     values = M.record_values(topic_records(spark, folder))
-    return M.dedupe_records(T.track_terms(values, terms))
+    return M.dedupe_records(T.matched_term_ids(values, _terms(spark, folder)).drop("term_id"))
 
 
 def validation_reject_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,25 @@ def test_matched_term_ids_match_plain_python(spark, small):
     assert got == want
 
 
+def test_terms_found_by_join_equal_the_filter(spark):
+    words = ["covid-19", "#vax", "++", "🔥", "İzmir", "straße", "ΟΔΟΣ", "ſun", "a\\Eb", "booster shot", "day day", "\u0307", "x_1"]
+    texts = ["COVID-19!", "covid 19", "#VAX now", "a ++b", "🔥🔥", "izmir", "ıZMIR", "STRAẞE", "STRASSE", "οδος οδοσ", "SUN", "A\\eB"]
+    texts += ["shot, booster", "shots booster", "day", "i\u0307", "X_1 x_12", "a ++, b", "- \u0307", "", " "]
+    rows = [(i, json.dumps({"text": t})) for i, t in enumerate(texts)] + [(98, None), (99, "{}")]
+    df = spark.createDataFrame(rows, "id int, value string")
+    got = {(r["id"], r["term_id"]) for r in T.matched_term_ids(df, list(enumerate(words))).collect()}
+    want = {(r["id"], k) for k, w in enumerate(words) for r in T.track_terms(df, [w]).collect()}
+    assert got == want and len({k for _, k in want}) == len(words)
+
+
+def test_a_hundred_thousand_terms(spark):
+    terms = [(i, f"term{i} word{i % 7}") for i in range(100_000)]
+    rows = [(i, json.dumps({"text": f"Word{i % 7}, then TERM{i * 11} and term{i}"})) for i in range(2000)]
+    found = T.matched_term_ids(spark.createDataFrame(rows, "id int, value string"), terms)
+    want = {(i, k) for i in range(2000) for k in (i, i * 11) if k % 7 == i % 7}
+    assert {(r["id"], r["term_id"]) for r in found.collect()} == want
+
+
 def test_a_thousand_terms_and_words_that_fold_alike(spark):
     terms = [f"term{i} word{i}" for i in range(1000)] + ["straße", "strasse"]
     texts = ["Word7 and TERM7", "term7 word8", "die strasse", "DIE STRAßE", "strassen"]
