@@ -98,6 +98,19 @@ def test_publish_stream_numbers_like_batch_and_replays_keep_keys(spark, tmp_path
     assert [v for _, v in got] == ['{"text":"vaccination today"}', '{"text":"Vaccination again"}'] * 3
 
 
+def test_a_small_published_batch_is_numbered_in_one_range(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "feed.jsonl").write_text("".join(f'{{"text":"vaccination {i}"}}\n' for i in range(40)))
+    sent = []
+
+    def send(records, _path):
+        sent.append((records.rdd.getNumPartitions(), sorted(int(r["key"]) for r in records.collect())))
+
+    S.publish_stream(spark, str(landing), ["vaccination"], str(tmp_path / "out"), str(tmp_path / "ckpt"), ONCE, send)
+    assert sent == [(1, list(range(1, 41)))]
+
+
 def test_read_raw_posts_batch_and_stream(spark, tmp_path):
     from postline.sources.feed import read_raw_posts
 
