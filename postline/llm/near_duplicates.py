@@ -1,8 +1,10 @@
 """Near-duplicate documents by MinHash over word shingles.
 
 Documents with equal shingle sets are merged first. The others are put into
-buckets, one per band of their sketch, and each bucket links its members to a
-few centres instead of to each other, so a bucket of m documents gives at most
+buckets, one per band of their sketch. Each document is compared with the one that
+it meets most often as the smallest of a bucket, which makes most groups whole.
+Buckets that still hold several groups compare their members with a few centres
+instead of with each other, so a bucket of m documents gives at most
 ``len(CENTRES) + 2`` times m candidate pairs. Every candidate is confirmed on the
 full sets, and the confirmed links give connected components. Buckets that then
 still hold several components may hide a link between two members that are no
@@ -96,15 +98,31 @@ def _buckets(banded: DataFrame) -> DataFrame:
     return buckets.select("band", "key", "centres", (F.col("size") > F.size("centres") + 1).alias("open"))
 
 
-def _candidates(banded: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a bucket's centre and another member."""
-    pairs = banded.join(buckets, ["band", "key"]).select("id", F.explode("centres").alias("centre"))
-    return pairs.filter("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+def _nearest(shared: DataFrame) -> DataFrame:
+    """Pairs of each document ``b`` and the one, ``a``, that it meets most often as a bucket's smallest."""
+    met = shared.filter("id <> low").groupBy("id", "low").agg(F.count("*").alias("met"))
+    return met.groupBy(F.col("id").alias("b")).agg(F.max_by("low", F.struct("met", "low")).alias("a"))
 
 
-def _unsettled(banded: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _candidates(shared: DataFrame, buckets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a bucket's centre and another member, from different groups.
+
+    ``placed`` has the size ``n`` and the ``group`` of every document. A bucket whose members
+    are all in one group gives no pairs.
+    """
+    members = shared.join(placed, "id")
+    several = members.groupBy("band", "key").agg(F.min("group").alias("first"), F.max("group").alias("last")).filter("first <> last")
+    open_to = buckets.join(several.select("band", "key"), ["band", "key"])
+    pairs = members.join(open_to, ["band", "key"]).select("id", "n", "group", F.explode("centres").alias("centre"))
+    pairs = pairs.join(placed.select(F.col("id").alias("centre"), F.col("n").alias("m"), F.col("group").alias("other")), "centre")
+    # A set much smaller than the other can't reach the similarity.
+    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return pairs.filter(fits & (F.col("group") != F.col("other"))).select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+
+
+def _unsettled(shared: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents, with their ``group``, of open buckets that hold several groups."""
-    members = banded.join(buckets.filter("open").select("band", "key"), ["band", "key"])
+    members = shared.join(buckets.filter("open").select("band", "key"), ["band", "key"])
     members = members.join(groups, F.col("id") == F.col("node"), "left")
     members = stored(members.select("band", "key", "id", F.coalesce("component", "id").alias("group")), "near-open")
     several = members.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
@@ -169,27 +187,20 @@ def near_duplicates(docs: DataFrame, percent: int, id_col: str = "doc_id", text_
     sizes = members.filter("keys is not null").select("id", "n")
     banded = members.select("id", F.posexplode("keys").alias("band", "key"))
     buckets = stored(_buckets(banded), "near-buckets")
-    pairs = _candidates(banded, buckets)
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
-    # A set much smaller than the other can't reach the similarity.
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = stored(pairs.filter(fits).select("a", "b"), "near-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-wanted")
-    compared = texts.join(few_sent(wanted), "id", "left_semi")
+    lows = buckets.select("band", "key", F.col("centres")[0].alias("low"))
+    shared = stored(banded.join(lows, ["band", "key"]).select("band", "key", "id", "low"), "near-shared")
+    compared = texts.join(few_sent(stored(shared.select("id").distinct(), "near-wanted")), "id", "left_semi")
     sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<long>"), "near-sets")
-    # First each document is compared with its smallest partner. Most groups are
-    # then whole, and only pairs from different ones are left to compare.
-    nearest = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "near-links")
+    # First each document is compared with one other. Most groups are then whole,
+    # and only pairs from different ones are left to compare.
+    nearest = stored(_links(_nearest(shared), sets, percent), "near-links")
     groups = stored(components(nearest), "near-components")
-    for side in ("a", "b"):
-        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        pairs = pairs.join(named, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-    apart = stored(pairs.filter("group_a <> group_b").select("a", "b"), "near-pairs-apart")
+    placed = sizes.join(groups, F.col("id") == F.col("node"), "left").select("id", "n", F.coalesce("component", "id").alias("group"))
+    apart = stored(_candidates(shared, buckets, placed, percent), "near-pairs-apart")
     others = _links(apart, sets, percent)
     links = stored(nearest.union(others), "near-links")
     groups = stored(components(links), "near-components")
-    unsettled = stored(_unsettled(banded, buckets, groups), "near-unsettled")
+    unsettled = stored(_unsettled(shared, buckets, groups), "near-unsettled")
     compared = texts.join(few_sent(unsettled.select("id")), "id", "left_semi")
     sets = stored(compared.mapInArrow(_sets, "id long, n long, shingles array<long>"), "near-sets")
     rest = _links(stored(_rare_pairs(sets.join(unsettled, "id"), percent), "near-pairs-rare"), sets, percent)

@@ -5,7 +5,7 @@ import re
 from corpus_pipeline import drop_near_copies
 from postline.llm.components import components
 from postline.llm.exact_duplicates import exact_duplicates
-from postline.llm.near_duplicates import near_duplicates
+from postline.llm.near_duplicates import _candidates, near_duplicates
 from tests.llm.rows import documents, frame, prose
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -43,6 +43,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_only_buckets_of_several_groups_give_pairs(spark):
+    shared = spark.createDataFrame([(band, 7, i) for band in (0, 1) for i in range(1, 6)], "band int, key long, id long")
+    buckets = spark.createDataFrame([(0, 7, [1, 5, 3]), (1, 7, [1, 5, 2])], "band int, key long, centres array<long>")
+
+    def pairs(groups):
+        placed = spark.createDataFrame([(i, 100, g) for i, g in groups.items()], "id long, n long, group long")
+        return {tuple(r) for r in _candidates(shared, buckets, placed, 85).collect()}
+
+    assert pairs(dict.fromkeys(range(1, 6), 1)) == set()
+    assert pairs({1: 1, 2: 1, 3: 1, 4: 1, 5: 5}) == {(1, 5), (2, 5), (3, 5), (4, 5)}
+
+
 def template_family(pairs):
     """Documents of one template, about 0.78 alike, in pairs that are about 0.86 alike."""
     pick, template, rows = random.Random(5), prose(7, 404), []
