@@ -188,9 +188,13 @@ def _rare_cells(sets: DataFrame, percent: int) -> DataFrame:
     they share has enough others after it in both, so they meet in its cell.
     """
     shingles = sets.select("id", "n", "part", F.explode("shingles").alias("cell"))
-    found = shingles.groupBy("cell").agg(F.count("*").alias("found"), F.min("part").alias("low"), F.max("part").alias("high"))
+    # One exchange by shingle serves both the count and the choice.
+    in_cell = Window.partitionBy("cell")
+    counted = shingles.select(
+        "*", F.count("*").over(in_cell).alias("found"), F.min("part").over(in_cell).alias("low"), F.max("part").over(in_cell).alias("high")
+    )
     order = Window.partitionBy("id").orderBy(F.desc("found"), F.desc("cell"))
-    places = shingles.join(found.filter("low <> high"), "cell").withColumn("rest", F.row_number().over(order))
+    places = counted.filter("low <> high").withColumn("rest", F.row_number().over(order))
     return places.filter(100 * F.col("rest") >= percent * F.col("n")).select("cell", "id", "part")
 
 
@@ -241,14 +245,12 @@ def similarity_join(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     )
     same = ["n", "sum1", "sum2"]
     firsts = indexed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    members = stored(
-        indexed.join(firsts, same, "left").select(
-            "id", "n", F.coalesce("first", "id").alias("first"), F.when(F.col("first") == F.col("id"), F.col("cells")).alias("cells")
-        ),
-        "join-members",
-    )
+    found = indexed.select("id", *same).join(firsts, same, "left").select("id", *same, F.coalesce("first", "id").alias("first"))
+    members = stored(found, "join-members")
+    # Only the first of equal documents is placed in cells. The copies are few, so that cells needn't be shuffled here.
+    copies = members.filter("first <> id").select("id", *same).distinct()
     in_order = Window.partitionBy("cell").orderBy("id")
-    placed = members.select("id", F.explode("cells").alias("cell")).select(
+    placed = indexed.join(few_sent(copies), ["id", *same], "left_anti").select("id", F.explode("cells").alias("cell")).select(
         "cell", "id", F.first("id").over(in_order).alias("low"), F.lead("id").over(in_order).alias("next")
     )
     shared = stored(placed.filter("low <> id or next <> id").select("cell", "id", "low"), "join-cells")
@@ -264,10 +266,12 @@ def similarity_join(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     several = parted.groupBy("cell").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
     apart = stored(parted.join(several, "cell", "left_semi").select("id", "part").distinct(), "join-apart")
     open_members = stored(_rare_cells(sets.join(apart, "id"), percent), "join-open")
-    pairs = stored(_tree_pairs(open_members, sets, percent), "join-pairs")
-    groups = stored(components(links.union(_links(pairs, sets, percent))), "join-groups")
-    found = members.join(groups, F.col("first") == F.col("node"), "left")
-    return found.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+    # Few documents are left by now, so only their sets are shuffled from here on.
+    open_sets = sets.join(few_sent(open_members.select("id").distinct()), "id", "left_semi")
+    pairs = stored(_tree_pairs(open_members, open_sets, percent), "join-pairs")
+    groups = stored(components(links.union(_links(pairs, open_sets, percent))), "join-groups")
+    grouped = members.join(groups, F.col("first") == F.col("node"), "left")
+    return grouped.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
 def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
+import glob
+
 import numpy as np
 import pyarrow as pa
 
 from postline.llm.similarity_join import GROUPS, may_reach, similarity_join
 from postline.llm.words import Words
+from postline.sources.store import work_root
 from tests.llm.rows import documents, frame
 from tests.llm.test_duplicates import expected_components, template_family
 
@@ -31,6 +34,14 @@ def test_family_whose_members_are_just_not_alike(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == expected(rows)
 
 
+def test_cells_are_stored_once(spark):
+    folder = f"{work_root(spark).removeprefix('file:')}/postline"
+    before = set(glob.glob(f"{folder}/*"))
+    similarity_join(frame(spark, documents())).collect()
+    new = set(glob.glob(f"{folder}/*")) - before
+    assert len([path for path in new if "cells" in spark.read.parquet(path).columns]) == 1
+
+
 def test_no_documents(spark):
     assert similarity_join(frame(spark, [])).collect() == []
 
