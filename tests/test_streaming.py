@@ -152,3 +152,26 @@ def test_streams_that_stored_nothing_have_no_rows(spark, tmp_path):
     assert S.read_window_counts(spark, nothing).collect() == []
     late = store.read_if_written(spark, nothing, S.LATE_SCHEMA)
     assert late.count() == 0 and late.columns[-1] == "lag_seconds"
+
+
+def test_logs_on_a_disk_are_written_by_plain_renames(spark, tmp_path):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    with S.quick_local_logs(spark, str(tmp_path / "store"), f"file:{tmp_path}/ckpt"):
+        assert spark.conf.get(setting).endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(setting, None) is None
+
+
+def test_feed_files_are_read_once_each_also_when_late(spark, tmp_path):
+    # Made-up posts, one to a file.
+    post = '{"created_at":"c","text":"t%d","user":{"name":"n","followers_count":1,"friends_count":1},"retweet_count":0,"reply_count":0}\n'
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "store"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    triggers = []
+    for files in ([3, 4, 5], [1], []):
+        for i in files:
+            (landing / f"{i}.txt").write_text(post % i)
+            os.utime(landing / f"{i}.txt", (1_000_000 + i, 1_000_000 + i))
+        query = S.feed_ingest_stream(spark, str(landing), out, ckpt, ONCE)
+        triggers.append(sum(p.numInputRows > 0 for p in query.recentProgress))
+    assert triggers == [3, 1, 0]
+    assert sorted(r.text for r in store.scan_posts(spark, out).collect()) == ["t1", "t3", "t4", "t5"]
