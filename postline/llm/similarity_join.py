@@ -36,6 +36,10 @@ SHINGLE_WORDS = 5
 MISSED = 1e-7
 #: A block holds from so many to twice as many shingles on average.
 BLOCK_SHINGLES = 3
+#: Bits of a cell's name. Cells that share one by chance only bring more documents together to compare.
+CELL_BITS = 48
+#: Newer Parquet pages hold the differences of numbers, which takes less room for hashes.
+AS_DIFFERENCES = {"parquet.writer.version": "v2"}
 #: Coordinates of a point, and points of a leaf.
 GROUPS = 128
 LEAF = 32
@@ -82,7 +86,7 @@ def cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nda
             np.add.at(total, place, words.mix(mixed[used] ^ np.uint64(0xA0761D6478BD642F)))
             filled = np.flatnonzero(np.bincount(place, minlength=len(total)))
             block = words.mix((filled % width + (deal << 16) + (t << 40)).astype(np.uint64))
-            keys.append(words.mix(total[filled] + block))
+            keys.append(words.mix(total[filled] + block) >> np.uint64(64 - CELL_BITS))
             owners.append(sets[filled // width])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
@@ -187,15 +191,18 @@ def _rare_cells(sets: DataFrame, percent: int) -> DataFrame:
     rare to common. Two documents that are alike share so many that the first one
     they share has enough others after it in both, so they meet in its cell.
     """
-    shingles = sets.select("id", "n", "part", F.explode("shingles").alias("cell"))
+    shingles = sets.select("id", "part", F.explode("shingles").alias("shingle"))
+    shingles = shingles.select("id", "part", F.expr(f"shingle & {(1 << CELL_BITS) - 1}").alias("cell"))
     # One exchange by shingle serves both the count and the choice.
     in_cell = Window.partitionBy("cell")
     counted = shingles.select(
         "*", F.count("*").over(in_cell).alias("found"), F.min("part").over(in_cell).alias("low"), F.max("part").over(in_cell).alias("high")
     )
     order = Window.partitionBy("id").orderBy(F.desc("found"), F.desc("cell"))
-    places = counted.filter("low <> high").withColumn("rest", F.row_number().over(order))
-    return places.filter(100 * F.col("rest") >= percent * F.col("n")).select("cell", "id", "part")
+    places = counted.filter("low <> high").select("cell", "id", F.row_number().over(order).alias("rest"))
+    # What only depends on the document is added after the shuffles.
+    placed = places.join(sets.groupBy("id", "part").agg(F.min("n").alias("n")), "id")
+    return placed.filter(100 * F.col("rest") >= percent * F.col("n")).select("cell", "id", "part")
 
 
 def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,6 +249,7 @@ def similarity_join(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     indexed = stored(
         texts.mapInArrow(lambda batches: _index(batches, percent), "id long, n long, sum1 long, sum2 long, cells array<long>"),
         "join-index",
+        **AS_DIFFERENCES,
     )
     same = ["n", "sum1", "sum2"]
     firsts = indexed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("first"))
@@ -255,7 +263,7 @@ def similarity_join(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     )
     shared = stored(placed.filter("low <> id or next <> id").select("cell", "id", "low"), "join-cells")
     wanted = stored(shared.select("id").distinct(), "join-wanted")
-    sets = stored(texts.join(few_sent(wanted), "id", "left_semi").mapInArrow(_sets, "id long, n long, shingles array<long>"), "join-sets")
+    sets = stored(texts.join(few_sent(wanted), "id", "left_semi").mapInArrow(_sets, "id long, n long, shingles array<long>"), "join-sets", **AS_DIFFERENCES)
     # First each document is compared with the one it meets as a cell's first most often.
     # Most groups are then whole, and only cells that hold several parts are left.
     meetings = shared.filter("low <> id").groupBy("id", "low").agg(F.count("*").alias("met"))

@@ -1,4 +1,5 @@
 import glob
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,18 @@ def test_cells_are_stored_once(spark):
     assert len([path for path in new if "cells" in spark.read.parquet(path).columns]) == 1
 
 
+def test_stored_shingles_take_less_than_seven_bytes(spark):
+    rng = np.random.default_rng(5)
+    common = " ".join(f"w{i}" for i in rng.integers(0, 10**6, 20_000))
+    folder = f"{work_root(spark).removeprefix('file:')}/postline"
+    before = set(glob.glob(f"{folder}/join-sets-*"))
+    similarity_join(frame(spark, [(i, f"{common} end{i}") for i in range(4)])).collect()
+    (new,) = set(glob.glob(f"{folder}/join-sets-*")) - before
+    shingles = sum(len(r.shingles) for r in spark.read.parquet(new).collect())
+    assert shingles >= 40_000
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{new}/*.parquet")) < 7 * shingles
+
+
 def test_no_documents(spark):
     assert similarity_join(frame(spark, [])).collect() == []
 
