@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from postline.functions import json as J
 from postline.operators import messages as M
 from postline.schema import POST_COLUMNS, RECORD_KEY
 from tests import oracles
@@ -117,3 +118,9 @@ def test_parse_runs_once_per_row(spark, small):
     plan = M.valid_posts(records).where(F.col("followers_count") > 100)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(concat([[[") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_message_is_copied_out_of_the_parse_once(spark):
+    df = J.with_strict_json(spark.createDataFrame([('{"a":1}',)], "value string"), "value", "parsed")
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("$[0][0][0],") == 1
