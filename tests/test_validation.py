@@ -124,3 +124,32 @@ def test_message_is_copied_out_of_the_parse_once(spark):
     df = J.with_strict_json(spark.createDataFrame([('{"a":1}',)], "value string"), "value", "parsed")
     plan = df._jdf.queryExecution().analyzed().toString()
     assert plan.count("$[0][0][0],") == 1
+
+
+def test_fields_are_read_without_a_copy_of_the_message(spark):
+    df = spark.createDataFrame([("t", 0, 1, '{"a":1}')], "topic string, kafka_partition int, kafka_offset bigint, value string")
+    for read in (M.classify_records(df), M.parsed_posts(df)):
+        plan = read._jdf.queryExecution().analyzed().toString()
+        assert "$[0][0][0], VariantType" not in plan and "schema_of_variant($[0][0][0]" not in plan
+        assert plan.count("$[0][0][0],") == 1
+
+
+def test_text_after_the_value_never_passes(spark):
+    # Made-up messages that bring the number or the brackets that the parse adds itself.
+    end = J._END
+    escaped = "".join(f"\\u003{d}" for d in end)
+    junk = ["]", "]]]", "]]] x", f",{end}", f",{end}]]] x", f",{end}]]]", f',"{end}"]]] x', f',"{escaped}"]]] x', f",{end}.0]]]", ",1", "}"]
+    rows = [('{"a":1}' + j, False) for j in junk] + [(f'{{"a":{end}}}', True), (f'["{end}"] ', True), ('[[[1]]]', True)]
+    df = J.with_strict_json(spark.createDataFrame(rows, "value string, good boolean"), "value", "parsed")
+    assert [r.value for r in df.where("(parsed is not null) <> good").collect()] == []
+    assert df.count() == len(rows)
+
+
+def test_counts_as_numbers_and_text(spark):
+    values = ["12", '"12"', '"+5"', '"-7"', "1.9", "-1.9", "1e2", '"1.5"', '" 12"', "true", '"true"', "null", "2147483648", '"2147483648"', "[1]", '{"b":1}', "12.0"]
+    want = [12, 12, 5, -7, 1, -1, 100, None, None, None, None, None, None, None, None, None, 12]
+    df = spark.createDataFrame([(i, f'{{"a":{v}}}') for i, v in enumerate(values)], "i int, value string")
+    read = J.with_strict_json(df, "value", "j").select("i", J.int_field(F.col("j"), "$.a").alias("n"), J.string_field(F.col("j"), "$.a").alias("s"))
+    rows = sorted(read.collect())
+    assert [r.n for r in rows] == want
+    assert [r.s for r in rows if r.s is not None] == [v[1:-1] for v in values if v.startswith('"')]
