@@ -205,6 +205,23 @@ def _rare_cells(sets: DataFrame, percent: int) -> DataFrame:
     return placed.filter(100 * F.col("rest") >= percent * F.col("n")).select("cell", "id", "part")
 
 
+def _leaf_pairs(in_cell: DataFrame) -> DataFrame:
+    """Leaves that share a cell and may hold documents of different parts, each pair once for a cell.
+
+    ``in_cell`` has the columns ``cell``, ``leaf`` and ``only``, the leaf's part or null if it holds several.
+    """
+    # Most leaves of a large cell belong to one part. They needn't meet each other.
+    sizes = in_cell.groupBy("cell", "only").agg(F.count("*").alias("leaves"))
+    main = sizes.groupBy("cell").agg(F.max_by("only", "leaves").alias("main"))
+    sides = in_cell.join(main, "cell").withColumn("other", F.expr("main is null or only is null or only <> main"))
+    x = sides.filter("other").select("cell", F.col("leaf").alias("x"), F.col("only").alias("only_x"))
+    y = sides.select("cell", F.col("leaf").alias("y"), F.col("only").alias("only_y"), F.col("other").alias("other_y"))
+    # Two of the other leaves would meet from both sides.
+    both = x.join(y, (x["cell"] == y["cell"]) & (~F.col("other_y") | (F.col("x") <= F.col("y"))))
+    both = both.filter("only_x is null or only_y is null or only_x <> only_y")
+    return both.select(F.least("x", "y").alias("leaf_a"), F.greatest("x", "y").alias("leaf_b"))
+
+
 def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different parts that share a cell and that the tree can't rule out.
 
@@ -221,15 +238,7 @@ def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     of = leaves.select("leaf", "only", F.explode("ids").alias("id"))
     in_cell = stored(members.join(of, "id").select("cell", "leaf", "only").distinct(), "join-cell-leaves")
-    # Most leaves of a large cell belong to one part. They needn't meet each other.
-    sizes = in_cell.groupBy("cell", "only").agg(F.count("*").alias("leaves"))
-    main = sizes.groupBy("cell").agg(F.max_by("only", "leaves").alias("main"))
-    others = in_cell.join(main, "cell").filter("main is null or only is null or only <> main")
-    both = others.select("cell", F.col("leaf").alias("x"), F.col("only").alias("only_x")).join(
-        in_cell.select("cell", F.col("leaf").alias("y"), F.col("only").alias("only_y")), "cell"
-    )
-    both = both.filter("only_x is null or only_y is null or only_x <> only_y")
-    pairs = both.select(F.least("x", "y").alias("leaf_a"), F.greatest("x", "y").alias("leaf_b")).distinct()
+    pairs = _leaf_pairs(in_cell).distinct()
     for side in "ab":
         pairs = pairs.join(leaves.drop("only").toDF(*[f"{c}_{side}" for c in ("leaf", "ids", "ns", "parts", "points")]), f"leaf_{side}")
     return pairs.mapInArrow(lambda batches: _descend(batches, percent), "a long, b long").distinct()

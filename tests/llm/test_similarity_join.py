@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from postline.llm.similarity_join import GROUPS, may_reach, similarity_join
+from postline.llm.similarity_join import GROUPS, _leaf_pairs, may_reach, similarity_join
 from postline.llm.words import Words
 from postline.sources.store import work_root
 from tests.llm.rows import documents, frame
@@ -55,6 +55,13 @@ def test_stored_shingles_take_less_than_seven_bytes(spark):
     assert sum(os.path.getsize(f) for f in glob.glob(f"{new}/*.parquet")) < 7 * shingles
 
 
+def test_leaves_of_a_cell_meet_once(spark):
+    rows = [(1, 10, 7), (1, 11, 7), (1, 12, 8), (1, 13, None), (1, 14, 9), (2, 20, None), (3, 30, 5)]
+    found = [tuple(r) for r in _leaf_pairs(spark.createDataFrame(rows, "cell long, leaf long, only long")).collect()]
+    want = [(10, 12), (10, 13), (10, 14), (11, 12), (11, 13), (11, 14), (12, 13), (12, 14), (13, 13), (13, 14), (20, 20)]
+    assert sorted(found) == want
+
+
 def test_no_documents(spark):
     assert similarity_join(frame(spark, [])).collect() == []
 
