@@ -57,6 +57,19 @@ def test_nonempty_batches_skip_batches_without_posts(spark, small, tmp_path):
     assert _bag(back) == _bag(M.posts_only(M.valid_posts(records)))
 
 
+def test_late_posts_are_written_from_one_kept_copy_of_the_batch(spark, small, tmp_path, monkeypatch):
+    topic, out, side, ckpt = (str(tmp_path / name) for name in ("topic", "out", "side", "ckpt"))
+    _land(_records(spark, small), topic, 2)
+    frames, kept = type(spark.range(1)), []
+    persist = frames.persist
+    monkeypatch.setattr(frames, "persist", lambda df, *level: kept.append(1) or persist(df, *level))
+    source = subscribe_topic(spark, TopicSource("parquet", topic, max_per_trigger=1))
+    S.ingest_with_late_side_output(source, out, side, ckpt, S.AVAILABLE_NOW)
+    batches = [name for name in os.listdir(out) if name.startswith("batch_id=")]
+    assert len(kept) == len(batches) == 2
+    assert spark.read.json(out).count() == M.classify_records(_records(spark, small)).where("outcome = 'kept'").distinct().count()
+
+
 def test_window_counts_equal_batch_counts(spark, small, tmp_path):
     records = _records(spark, small)
     landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
